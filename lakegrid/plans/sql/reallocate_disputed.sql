@@ -1,0 +1,9 @@
+-- Zonal sums per country and band, disputed units counted for every claimant.
+WITH z AS (SELECT unit_code, band, sum(v) AS s FROM @_stack_cells@ c WHERE unit_code IS NOT NULL GROUP BY unit_code, band),
+j AS (SELECT z.*, u.iso3c, u.claimed_by FROM z JOIN admin_units u USING (unit_code)),
+own AS (SELECT iso3c, band, sum(s) AS own_sum FROM j WHERE claimed_by IS NULL GROUP BY iso3c, band),
+disp AS (SELECT iso3c, band, sum(s) AS disputed_sum FROM (
+           SELECT DISTINCT unit_code, band, s, unnest(claimed_by) AS iso3c FROM j WHERE claimed_by IS NOT NULL) GROUP BY iso3c, band)
+SELECT coalesce(own.iso3c, disp.iso3c) AS iso3c, CAST(coalesce(own.band, disp.band) AS INTEGER) AS band, own.own_sum,
+       coalesce(disp.disputed_sum, 0) AS disputed_sum, own.own_sum + coalesce(disp.disputed_sum, 0) AS total
+FROM own FULL JOIN disp ON own.iso3c IS NOT DISTINCT FROM disp.iso3c AND own.band = disp.band

@@ -26,7 +26,7 @@ def _norm(v, digits=6):
             return "NaN"
         if math.isinf(v):
             return str(v)
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -46,7 +46,11 @@ def rows_of_duck(con, sql, columns):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            return (x is None, f"{x:.5g}")
+        return (x is None, str(x))
+    return tuple(k(x) for x in row)
 
 
 def assert_same(spark_df, con, sql, columns=None, digits=6):
