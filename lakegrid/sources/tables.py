@@ -31,3 +31,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def table_schema(spark: SparkSession, root: str, name: str):
     return read_table(spark, root, name).schema
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one lake table as a stream of its Parquet files.
+
+    New Parquet files landing in the table's folder arrive as new
+    micro-batches.  The path is given as a one-character glob so that a table
+    stored as a single file streams like a table stored as a folder.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(table_schema(spark, root, name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path[:-1] + f"[{path[-1]}]")
