@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegrid.operators import catalog as C
+from lakegrid.operators import convert as V
 from lakegrid.operators import raster as R
 from lakegrid.operators import uploads as U
 from lakegrid.plans.raster import report_for_files
@@ -28,6 +29,8 @@ ATTEMPT_SCHEMA = ("upload_id bigint, bucket string, local_dir string, s3_dir str
                   "local_path string, s3_key string, size_b bigint, attempt int, started_at timestamp_ntz, "
                   "finished_at timestamp_ntz, bytes_sent bigint, success boolean, error string, logged_at timestamp_ntz")
 REPORT_SCHEMA = "id bigint, n_files bigint, completed boolean, failed_count bigint, time double"
+LISTING_SCHEMA = "path string, size_b bigint, modified_at timestamp_ntz"
+OUTCOME_SCHEMA = "src string, dst string, outcome string, success boolean"
 
 
 def incremental_qaqc(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -84,3 +87,35 @@ def upload_log_stream_report(spark: SparkSession, root: str, state_dir: str | No
 
     run_available(stream_table(spark, root, "upload_log"), handle, ckpt)
     return latest_per_key(read_result(spark, report_dir, REPORT_SCHEMA), ("id",))
+
+
+def incremental_cog_conversion(spark: SparkSession, root: str, state_dir: str | None = None, tile: int = 32,
+                               compression: str = "deflate") -> DataFrame:
+    """Convert rasters to COG as they are listed; a restart never converts a file twice.
+
+    Every batch stores the listing rows it saw, plans the sources not yet
+    decided against everything listed so far (targets this job wrote do not
+    count as existing files), writes the converted ones aside and renames
+    them into place, then stores their outcome rows.  A collision with a
+    source decided in an earlier batch marks only the newer source.
+    """
+    from lakegrid.plans.conversion import settle_outcomes, under_root
+    from lakegrid.sinks.cog import write_cogs
+
+    result, ckpt = state_folders(spark, state_dir, "incremental-cog")
+    base = result.rsplit("/", 1)[0]
+    listing_dir, out_root = base + "/listing", base + "/targets"
+    bands, tiles = read_table(spark, root, "raster_bands"), read_table(spark, root, "raster_tiles")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("path", "size_b", "modified_at"), listing_dir, batch_id)
+        done = read_result(spark, result, OUTCOME_SCHEMA).filter(F.col(BATCH_COL) != batch_id)
+        own = done.filter(F.col("outcome") == "converted").select(F.col("dst").alias("path"))
+        seen = read_result(spark, listing_dir, LISTING_SCHEMA).select("path").distinct().join(own, "path", "left_anti")
+        plan = V.raster_plan(seen, bands).join(done.select("src"), "src", "left_anti")
+        targets = plan.filter(F.col("outcome") == "converted").select("src", under_root(out_root, F.col("dst")).alias("dst"))
+        written = write_cogs(tiles, bands, targets, tile=tile, compression=compression)
+        write_batch(settle_outcomes(plan, written), result, batch_id)
+
+    run_available(stream_table(spark, root, "lake_files"), handle, ckpt)
+    return read_result(spark, result, OUTCOME_SCHEMA).drop(BATCH_COL)
