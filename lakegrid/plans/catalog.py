@@ -57,3 +57,22 @@ def layer_index(spark: SparkSession, root: str) -> DataFrame:
 def lake_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     """Object counts, bytes and latest change per bucket, domain and type."""
     return C.inventory_summary(read_table(spark, root, "lake_objects"))
+
+
+def write_catalog(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write one STAC JSON document per catalog node and item, with relative links.
+
+    Documents go below ``out_root`` (default: a fresh folder under the shared
+    checkpoint folder); the returned table lists them and is stored once, so
+    reading it again does not rewrite the catalog.
+    """
+    from lakegrid.session import scratch_dir
+    from lakegrid.sinks.stac import catalog_documents, write_documents
+
+    out_root = (out_root or scratch_dir(spark, "catalog")).rstrip("/")
+    tree = catalog_tree(spark, root)
+    assets = catalog_assets(spark, root)
+    written = write_documents(catalog_documents(tree, assets), out_root)
+    listing = out_root + "/_documents"
+    written.write.mode("overwrite").parquet(listing)
+    return spark.read.parquet(listing)
