@@ -47,3 +47,9 @@ def publish_phenology_plus_rain(spark: SparkSession, root: str, out_path: str) -
     table = phenology_plus_rain(spark, root)
     N.write_per_country(table, out_path)
     return table
+
+
+def fit_vegetation_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal curves fitted to the observed vegetation index by several methods."""
+    from lakegrid.operators.curvefit import fit_curves
+    return fit_curves(_curves(spark, root))
