@@ -1,9 +1,13 @@
 """Broadcast only what is proven small.
 
-Dimension tables here (band headers, policies, per-band summaries) grow with
-the lake, so a join side is broadcast only after its row count has been
-checked against a limit; above it, the join stays a shuffle join and adaptive
-execution handles skewed keys.
+A join side is broadcast on purpose only when the optimizer's size estimate
+for it is within a limit.  For scans the estimate is the size of the files
+read (scaled by the columns kept), and operators above a scan never estimate
+below what they could produce, so the estimate is an upper bound and the
+check runs no job.  Above the limit the join stays a shuffle join; adaptive
+execution can still turn it into a broadcast join from the sizes it measures
+at run time (``spark.sql.adaptive.autoBroadcastJoinThreshold``), and splits
+skewed partitions of the shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -11,14 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast on purpose.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated side, in bytes, that is ever broadcast on purpose.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None where the session cannot tell."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    The count reads the side once; callers pass small, pruned dimension sides.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``limit`` bytes, else ``df`` unchanged."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit else df

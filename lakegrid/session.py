@@ -35,25 +35,33 @@ def get_session(master: str | None = None, app: str = "lakegrid", conf: dict | N
     return spark
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session.
 
-    The folder comes from ``spark.checkpoint.dir`` as the cluster sets it.
-    Only when the session has none (a local or test session) is one made
-    under the local temporary folder and set on the session.
+    It comes from ``spark.checkpoint.dir`` as the cluster sets it (or from a
+    checkpoint folder already set on the context).  Only a local session
+    without one gets a fresh local folder, set as its checkpoint folder; a
+    cluster session without one is an error, since a machine-local folder is
+    not visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="lakegrid-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
-    root = str(root).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return str(root).rstrip("/")
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        scratch_dir(spark, "checkpoint")
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
