@@ -27,7 +27,13 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is at most ``limit`` bytes, else ``df`` unchanged."""
-    size = estimated_bytes(df)
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``limit`` bytes, else ``df`` unchanged.
+
+    ``bounded_by`` names a table that has at least one row, at least as wide,
+    for every row of ``df`` (a per-band summary is bounded by the band
+    headers); its estimate then stands in for the estimate of ``df``, whose
+    own estimate through an aggregation is only the size of its input.
+    """
+    size = estimated_bytes(bounded_by if bounded_by is not None else df)
     return F.broadcast(df) if size is not None and size <= limit else df

@@ -56,33 +56,41 @@ def vertex_weights(v: DataFrame) -> DataFrame:
     return w.join(junctions, ["x", "y"], "left").withColumn("junction", F.coalesce("junction", F.lit(False)))
 
 
-def simplify(units: DataFrame, pct: float) -> DataFrame:
-    """Each unit's polygons keeping about ``pct`` percent of the free vertices; WKB geometry."""
+def simplify(units: DataFrame, shares) -> DataFrame:
+    """Each unit's polygons keeping about ``pct`` percent of the free vertices, for every ``pct`` in ``shares``.
+
+    The weight cuts of all shares come from one aggregation; the tiny table
+    of (pct, cut) is broadcast to the vertices, so every share is simplified
+    in the same pass.
+    """
+    shares = [float(p) for p in shares]
     w = vertex_weights(ring_vertices(units))
-    # One scalar: the weight at the wanted percentile of all free vertices.
-    cut = w.filter(~F.col("junction")).agg(
-        F.percentile_approx("weight", F.lit(max(0.0, min(1.0, 1.0 - pct / 100.0))), 10000)).first()[0]
-    w = w.withColumn("cut", F.lit(cut if cut is not None else float("inf")).cast("double"))
+    qs = [max(0.0, min(1.0, 1.0 - p / 100.0)) for p in shares]
+    # One aggregation gives the cuts of every share, used as a scalar subquery.
+    cuts = w.filter(~F.col("junction")).agg(
+        F.percentile_approx("weight", F.array(*[F.lit(q) for q in qs]), 10000).alias("c")).scalar()
+    w = w.select("*", F.posexplode(F.array(*[F.lit(p) for p in shares])).alias("k", "pct")).withColumn(
+        "cut", F.coalesce(F.element_at(cuts, F.col("k") + 1), F.lit(float("inf"))))
     # Weightless (collinear) vertices never survive the cut: removing them changes no shape.
     keep = F.col("junction") | (F.col("weight") > F.col("cut")) | ((F.col("weight") == F.col("cut")) & (F.col("weight") > 0))
     w = w.withColumn("keep", keep)
-    rw = Window.partitionBy("unit_code", "poly", "ring")
-    rank = Window.partitionBy("unit_code", "poly", "ring").orderBy(F.col("keep").desc(), F.col("weight").desc(), "i")
+    ring = ("pct", "unit_code", "poly", "ring")
+    rw = Window.partitionBy(*ring)
+    rank = Window.partitionBy(*ring).orderBy(F.col("keep").desc(), F.col("weight").desc(), "i")
     w = w.withColumn("kept", F.count_if("keep").over(rw)).withColumn("r", F.row_number().over(rank))
     w = w.withColumn("force", (F.col("kept") < MIN_RING_VERTICES) & (F.col("r") <= MIN_RING_VERTICES))
-    forced = w.filter(F.col("force")).select("x", "y").distinct().withColumn("forced", F.lit(True))
-    w = w.join(forced, ["x", "y"], "left").withColumn("keep", F.col("keep") | F.coalesce("forced", F.lit(False)))
-    pts = w.filter(F.col("keep")).groupBy("unit_code", "poly", "ring").agg(
-        F.array_sort(F.collect_list(F.struct("i", "x", "y"))).alias("p"))
-    pts = pts.select("unit_code", "poly", "ring", F.transform("p", lambda q: F.struct(q["x"].alias("x"), q["y"].alias("y"))).alias("p"))
-    closed = pts.select("unit_code", "poly", "ring", F.concat("p", F.slice("p", 1, 1)).alias("ring_pts"))
-    polys = closed.groupBy("unit_code", "poly").agg(
+    forced = w.filter(F.col("force")).select("pct", "x", "y").distinct().withColumn("forced", F.lit(True))
+    w = w.join(forced, ["pct", "x", "y"], "left").withColumn("keep", F.col("keep") | F.coalesce("forced", F.lit(False)))
+    pts = w.filter(F.col("keep")).groupBy(*ring).agg(F.array_sort(F.collect_list(F.struct("i", "x", "y"))).alias("p"))
+    pts = pts.select(*ring, F.transform("p", lambda q: F.struct(q["x"].alias("x"), q["y"].alias("y"))).alias("p"))
+    closed = pts.select(*ring, F.concat("p", F.slice("p", 1, 1)).alias("ring_pts"))
+    polys = closed.groupBy("pct", "unit_code", "poly").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ring", "ring_pts"))), lambda s: s["ring_pts"]).alias("rings"))
-    geoms = polys.groupBy("unit_code").agg(
+    geoms = polys.groupBy("pct", "unit_code").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("poly", "rings"))), lambda s: s["rings"]).alias("polys"))
-    counts = w.groupBy("unit_code").agg(F.count("*").alias("n_in"), F.count_if("keep").alias("n_out"))
-    return geoms.join(counts, "unit_code").select(
-        "unit_code", F.lit(float(pct)).alias("pct"), "n_in", "n_out", wkb_from_polygons("polys").alias("geometry"))
+    counts = w.groupBy("pct", "unit_code").agg(F.count("*").alias("n_in"), F.count_if("keep").alias("n_out"))
+    return geoms.join(counts, ["pct", "unit_code"]).select(
+        "unit_code", "pct", "n_in", "n_out", wkb_from_polygons("polys").alias("geometry"))
 
 
 def simplify_presets(units: DataFrame, presets=PRESETS) -> DataFrame:
@@ -90,7 +98,6 @@ def simplify_presets(units: DataFrame, presets=PRESETS) -> DataFrame:
     out = None
     for level, shares in presets.items():
         lv = units.filter(level_of(F.col("admin1_name"), F.col("admin2_name")) == level)
-        for pct in shares:
-            part = simplify(lv, pct).withColumn("level", F.lit(level))
-            out = part if out is None else out.unionByName(part)
+        part = simplify(lv, shares).withColumn("level", F.lit(level))
+        out = part if out is None else out.unionByName(part)
     return out.select("level", "pct", "unit_code", "n_in", "n_out", "geometry")
