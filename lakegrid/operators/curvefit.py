@@ -22,6 +22,7 @@ FIT_METHODS = ("harmonic", "double_logistic", "linear")
 LOGISTIC_RATES = (0.03, 0.06, 0.12, 0.25)
 MIDPOINT_STEPS = 9
 MIN_OBSERVATIONS = 5
+REFINE_ROUNDS = 60
 
 
 def _harmonic(t, y, tq, span):
@@ -32,23 +33,43 @@ def _harmonic(t, y, tq, span):
     return design(tq) @ coef
 
 
+def _logistic_sse(t, y, params):
+    m1, m2, r1, r2 = params
+    shape = 1 / (1 + np.exp(-r1 * (t - m1))) - 1 / (1 + np.exp(-r2 * (t - m2)))
+    a = np.column_stack([np.ones_like(t), shape])
+    coef, *_ = np.linalg.lstsq(a, y, rcond=None)
+    return float(np.sum((a @ coef - y) ** 2)), coef
+
+
 def _double_logistic(t, y, tq):
+    """Grid search of midpoints and rates, then a shrinking pattern search around the best."""
     lo, hi = t.min(), t.max()
     mids = np.linspace(lo, hi, MIDPOINT_STEPS + 2)[1:-1]
-    best, best_fit = np.inf, None
+    best, params = np.inf, None
     for m1 in mids:
         for m2 in mids[mids > m1]:
             for r1 in LOGISTIC_RATES:
                 for r2 in LOGISTIC_RATES:
-                    def shape(u):
-                        return 1 / (1 + np.exp(-r1 * (u - m1))) - 1 / (1 + np.exp(-r2 * (u - m2)))
-                    a = np.column_stack([np.ones_like(t), shape(t)])
-                    coef, *_ = np.linalg.lstsq(a, y, rcond=None)
-                    sse = float(np.sum((a @ coef - y) ** 2))
+                    sse, _ = _logistic_sse(t, y, (m1, m2, r1, r2))
                     if sse < best:
-                        best, best_fit = sse, (coef, shape)
-    coef, shape = best_fit
-    return coef[0] + coef[1] * shape(tq)
+                        best, params = sse, (m1, m2, r1, r2)
+    steps = [(hi - lo) / (MIDPOINT_STEPS + 1) / 2] * 2 + [params[2] / 2, params[3] / 2]
+    for _ in range(REFINE_ROUNDS):
+        improved = False
+        for k in range(4):
+            for sign in (-1.0, 1.0):
+                trial = list(params)
+                trial[k] += sign * steps[k]
+                if trial[2] <= 0 or trial[3] <= 0 or trial[0] >= trial[1]:
+                    continue
+                sse, _ = _logistic_sse(t, y, trial)
+                if sse < best:
+                    best, params, improved = sse, tuple(trial), True
+        if not improved:
+            steps = [s / 2 for s in steps]
+    _, coef = _logistic_sse(t, y, params)
+    m1, m2, r1, r2 = params
+    return coef[0] + coef[1] * (1 / (1 + np.exp(-r1 * (tq - m1))) - 1 / (1 + np.exp(-r2 * (tq - m2))))
 
 
 def fit_season(pdf: pd.DataFrame) -> pd.DataFrame:
