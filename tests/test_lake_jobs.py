@@ -34,6 +34,7 @@ def test_grant_coverage_matches_wildcards(spark, sf01):
 
 
 def test_wildcards_are_literal_outside_star(spark):
+    # Made-up objects and grants for the test.
     objs = spark.createDataFrame([("b", "data/x", 1), ("b", "data2/x", 1), ("b", "d.ta/x", 1)], "bucket string, key string, size_b long")
     grants = spark.createDataFrame([("b", "AllowPublicGet", "s3:GetObject", "Allow", "b/data/*"),
                                     ("b", "AllowPublicGet", "s3:GetObject", "Allow", "b/d.ta/*")],
@@ -95,6 +96,7 @@ def test_catalog_tree_counts_add_up(spark, sf01):
 
 
 def test_parquet_inventory_edge_cases(spark):
+    # Made-up footers, one of them deliberately truncated.
     rows = [
         ("s3://b/plain.parquet", None),
         ("s3://b/bad.parquet", '{"version": "1.0.0", "primary_column": "geom"'),

@@ -23,7 +23,7 @@ TILE_SCHEMA = "tile_id long, file_path string, band int, x0 int, y0 int, width i
 
 
 def make_band(spark, values_by_file, nodata_by_file, width=None, split=1):
-    """Bands and tiles for small hand-made rasters: one band per file, one row high.
+    """Bands and tiles for small rasters made up for the tests: one band per file, one row high.
 
     ``split`` cuts each band into that many tiles, to show that tiling does
     not change any statistic.
