@@ -152,3 +152,14 @@ def test_report_writer_formats(spark, tmp_path):
     write_report(df, out, "csv")
     write_report(df, out, "csv")
     assert spark.read.option("header", True).csv(out).count() == 1
+
+
+def test_quartiles_of_crowded_values_with_outliers(spark):
+    # Made-up band: thousands of close values plus two far outliers, so one top-level bucket holds nearly all.
+    values = [1.0 + i * 1e-9 for i in range(3000)] + [1e12, -1e12]
+    for levels in (1, 2, 3):
+        bands, tiles = make_band(spark, {"c.tif": values}, {}, split=5)
+        q = R.band_quartiles(R.tile_cells(tiles, bands), levels=levels).first()
+        s = sorted(values)
+        n = len(s)
+        assert [q.q1, q.median, q.q3] == [s[math.floor((n - 1) * p + 0.5)] for p in (0.25, 0.5, 0.75)]
