@@ -56,7 +56,7 @@ def read_geojson(spark: SparkSession, paths) -> DataFrame:
     schema = ("type string, features array<struct<type:string, id:string, "
               "geometry:struct<type:string, coordinates:string>, properties:string>>")
     raw = spark.read.schema(schema).option("multiLine", True).json(paths).withColumn("file_path", F.input_file_name())
-    feats = raw.select(F.regexp_replace("file_path", "^file:", "").alias("file_path"),
+    feats = raw.select(F.regexp_replace("file_path", "^file:(//)?", "").alias("file_path"),
                        F.posexplode("features").alias("i", "f"))
     name = F.regexp_extract(F.col("file_path"), r"([^/]*?)(\.[^./]*)?$", 1)
     return feats.select(
