@@ -33,43 +33,48 @@ def _harmonic(t, y, tq, span):
     return design(tq) @ coef
 
 
-def _logistic_sse(t, y, params):
-    m1, m2, r1, r2 = params
-    shape = 1 / (1 + np.exp(-r1 * (t - m1))) - 1 / (1 + np.exp(-r2 * (t - m2)))
-    a = np.column_stack([np.ones_like(t), shape])
-    coef, *_ = np.linalg.lstsq(a, y, rcond=None)
-    return float(np.sum((a @ coef - y) ** 2)), coef
+def _shapes(t, m1, m2, r1, r2):
+    """Double-logistic shapes (rise minus fall) of many candidates at once: (candidates, points)."""
+    t = t[None, :]
+    return 1 / (1 + np.exp(-r1[:, None] * (t - m1[:, None]))) - 1 / (1 + np.exp(-r2[:, None] * (t - m2[:, None])))
+
+
+def _fit_linear(shapes, y):
+    """Least-squares y ~ a + b * shape for every candidate shape: (a, b, sse) arrays."""
+    sm = shapes.mean(axis=1)
+    ym = y.mean()
+    ds = shapes - sm[:, None]
+    var = (ds * ds).sum(axis=1)
+    b = np.where(var > 0, (ds * (y - ym)[None, :]).sum(axis=1) / np.where(var > 0, var, 1.0), 0.0)
+    a = ym - b * sm
+    resid = y[None, :] - a[:, None] - b[:, None] * shapes
+    return a, b, (resid * resid).sum(axis=1)
 
 
 def _double_logistic(t, y, tq):
-    """Grid search of midpoints and rates, then a shrinking pattern search around the best."""
+    """Grid search of midpoints and rates, then a shrinking pattern search, all candidates vectorised."""
     lo, hi = t.min(), t.max()
     mids = np.linspace(lo, hi, MIDPOINT_STEPS + 2)[1:-1]
-    best, params = np.inf, None
-    for m1 in mids:
-        for m2 in mids[mids > m1]:
-            for r1 in LOGISTIC_RATES:
-                for r2 in LOGISTIC_RATES:
-                    sse, _ = _logistic_sse(t, y, (m1, m2, r1, r2))
-                    if sse < best:
-                        best, params = sse, (m1, m2, r1, r2)
-    steps = [(hi - lo) / (MIDPOINT_STEPS + 1) / 2] * 2 + [params[2] / 2, params[3] / 2]
+    rates = np.array(LOGISTIC_RATES)
+    grid = np.array([(m1, m2, r1, r2) for m1 in mids for m2 in mids if m2 > m1 for r1 in rates for r2 in rates])
+    _, _, sse = _fit_linear(_shapes(t, *grid.T), y)
+    params = grid[int(np.argmin(sse))]
+    best = float(sse.min())
+    steps = np.array([(hi - lo) / (MIDPOINT_STEPS + 1) / 2] * 2 + [params[2] / 2, params[3] / 2])
+    moves = np.vstack([np.eye(4), -np.eye(4)])
     for _ in range(REFINE_ROUNDS):
-        improved = False
-        for k in range(4):
-            for sign in (-1.0, 1.0):
-                trial = list(params)
-                trial[k] += sign * steps[k]
-                if trial[2] <= 0 or trial[3] <= 0 or trial[0] >= trial[1]:
-                    continue
-                sse, _ = _logistic_sse(t, y, trial)
-                if sse < best:
-                    best, params, improved = sse, tuple(trial), True
-        if not improved:
-            steps = [s / 2 for s in steps]
-    _, coef = _logistic_sse(t, y, params)
-    m1, m2, r1, r2 = params
-    return coef[0] + coef[1] * (1 / (1 + np.exp(-r1 * (tq - m1))) - 1 / (1 + np.exp(-r2 * (tq - m2))))
+        trials = params[None, :] + moves * steps[None, :]
+        ok = (trials[:, 2] > 0) & (trials[:, 3] > 0) & (trials[:, 0] < trials[:, 1])
+        if ok.any():
+            trials = trials[ok]
+            _, _, sse = _fit_linear(_shapes(t, *trials.T), y)
+            k = int(np.argmin(sse))
+            if sse[k] < best:
+                best, params = float(sse[k]), trials[k]
+                continue
+        steps = steps / 2
+    a, b, _ = _fit_linear(_shapes(t, *params[:, None]), y)
+    return a[0] + b[0] * _shapes(tq, *params[:, None])[0]
 
 
 def fit_season(pdf: pd.DataFrame) -> pd.DataFrame:
