@@ -65,8 +65,9 @@ def stack_cells(tiles: DataFrame, bands: DataFrame, layers) -> DataFrame:
         (F.col("x0") + F.col("i") % F.col("width")).cast("int").alias("x"),
         (F.col("y0") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("y"),
         *[F.col("c")[n].alias(n) for n in names])
-    # Tiles whose layout is not shared by every layer: pair single cells by (x, y).
-    loose = lt.join(complete.select(*_TILE), list(_TILE), "left_anti")
+    # Tiles whose layout is not shared by every layer: their cells pair one by one on (x, y).
+    # They come from the same grouped rows (the grouping shuffle is reused), never from a re-read.
+    loose = groups.filter(F.col("k") != len(names)).select(*_TILE, F.explode("m").alias("layer", "cells"))
     cells = loose.select("layer", "x0", "y0", "width", F.posexplode("cells").alias("i", "v")).select(
         "layer", (F.col("x0") + F.col("i") % F.col("width")).cast("int").alias("x"),
         (F.col("y0") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("y"), "v")
