@@ -73,8 +73,7 @@ def run_report(log: DataFrame, examples: int = EXAMPLE_URIS) -> DataFrame:
     runs = att.groupBy("upload_id").agg(
         F.min("bucket").alias("bucket"), F.min("local_dir").alias("local_dir"), F.min("s3_dir").alias("s3_dir"),
         F.max(F.col("public").cast("int")).alias("public"),
-        F.min(F.col("started_at").cast("timestamp")).alias("first_start"),
-        F.max(F.col("finished_at").cast("timestamp")).alias("last_finish"))
+        F.min("started_at").alias("first_start"), F.max("finished_at").alias("last_finish"))
     st = final_status(log).withColumn("uri", s3_uri(F.col("bucket"), F.col("s3_key")))
     files = st.groupBy("upload_id").agg(
         F.count("*").alias("n_files"),
@@ -85,7 +84,8 @@ def run_report(log: DataFrame, examples: int = EXAMPLE_URIS) -> DataFrame:
           .filter(F.col("rn") <= examples)
           .groupBy("upload_id").agg(F.array_sort(F.collect_list("uri")).alias("example_uri")))
     out = runs.join(files, "upload_id", "left").join(ex, "upload_id", "left")
-    seconds = (F.unix_micros(F.col("last_finish")) - F.unix_micros(F.col("first_start"))) / F.lit(1e6)
+    # A difference of wall-clock times as logged, independent of the session time zone.
+    seconds = F.timestamp_diff("MICROSECOND", F.col("first_start"), F.col("last_finish")) / F.lit(1e6)
     return out.select(
         F.col("upload_id").alias("id"), "bucket", "local_dir", "s3_dir",
         F.when(F.col("public") == 1, F.lit("public")).otherwise(F.lit("private")).alias("access"),
