@@ -44,13 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session without one is an error, since a machine-local folder is
     not visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return str(root).rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session has no local context to ask
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="lakegrid-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
