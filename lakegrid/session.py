@@ -66,8 +66,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    Meant for small tables used several times: later plans read the stored
+    copy instead of recomputing everything that produced it, and a lost
+    executor does not force that recomputation either.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session checkpoints into its configured folder
+        return df.checkpoint(eager=True)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
