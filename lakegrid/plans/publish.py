@@ -66,6 +66,21 @@ def publish_resume(spark: SparkSession, root: str) -> DataFrame:
     return U.resume_plan(read_table(spark, root, "upload_log"))
 
 
+def resume_upload(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Copy only the files still to send, to ``<target_root>/<bucket>/<s3_key>``, verifying sizes.
+
+    Files that already succeeded are never in the resume list, so running
+    this again after it completed copies nothing new.
+    """
+    target_root = (target_root or scratch_dir(spark, "resume")).rstrip("/")
+    todo = U.resume_plan(read_table(spark, root, "upload_log")).select(
+        F.col("local_path").alias("src"),
+        F.concat(F.lit(target_root + "/"), F.col("bucket"), F.lit("/"), F.col("s3_key")).alias("dst"))
+    out_path = target_root + "/_outcomes"
+    P.copy_files(todo).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def publish_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Files the log calls uploaded, checked against the listing."""
     return U.reconcile(read_table(spark, root, "upload_log"), read_table(spark, root, "lake_objects"))

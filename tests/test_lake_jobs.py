@@ -131,3 +131,18 @@ def test_approx_quartiles_within_rank_error(spark, sf01):
             target = math.floor((n - 1) * p + 0.5)
             ranks = [i for i, v in enumerate(vals) if v == r[name]]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+def test_copy_retries_verifies_and_reports(spark, tmp_path):
+    from lakegrid.operators.publish import copy_files
+    # Made-up local files for the test: one to copy, one missing.
+    src = tmp_path / "src"
+    src.mkdir()
+    (src / "a.bin").write_bytes(b"x" * 1000)
+    plan = spark.createDataFrame([(str(src / "a.bin"), str(tmp_path / "dst" / "k" / "a.bin")),
+                                  (str(src / "gone.bin"), str(tmp_path / "dst" / "k" / "gone.bin"))], "src string, dst string")
+    out = {r.src.rsplit("/", 1)[1]: r for r in copy_files(plan).collect()}
+    assert out["a.bin"].success and out["a.bin"].bytes == 1000
+    assert (tmp_path / "dst" / "k" / "a.bin").read_bytes() == b"x" * 1000
+    assert not out["gone.bin"].success and out["gone.bin"].error == "file not found"
+    assert not list((tmp_path / "dst" / "k").glob("*.part-*"))
