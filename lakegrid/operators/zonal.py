@@ -177,7 +177,9 @@ def allocate_national(zoned: DataFrame, units: DataFrame, national: DataFrame,
     nat = broadcast_if_small(national_rows(national, year, commodities).select(
         "iso3c", "commodity", F.col("value_lcu").alias("national_lcu"), "lcu_per_usd"))
     weights = weights.join(nat, ["iso3c", "commodity"])
-    totals = broadcast_if_small(weights.groupBy("iso3c", "commodity").agg(F.sum("w").alias("w_total")))
+    # One total per country and commodity: bounded by the national table.
+    totals = broadcast_if_small(weights.groupBy("iso3c", "commodity").agg(F.sum("w").alias("w_total")),
+                                bounded_by=national)
     out = weights.join(totals, ["iso3c", "commodity"])
     value = F.when(F.col("w_total") != 0, F.col("national_lcu") * F.col("w") / F.col("w_total"))
     return out.select("x", "y", "unit_code", "iso3c", "commodity", value.alias("value_lcu"), "lcu_per_usd")
