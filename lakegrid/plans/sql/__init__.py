@@ -1,4 +1,4 @@
-"""Reference SQL, written for DuckDB over the lake tables registered as views.
+"""SQL statements of job results, written for DuckDB over the lake tables registered as views.
 
 Each file states what one job returns in plain SQL; the tests run it and
 compare the job's rows with it.  A file may use another job's result as a
@@ -21,5 +21,5 @@ def load_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Jobs with reference SQL; files starting with '_' are shared parts, not jobs."""
+    """Jobs with a SQL statement; files starting with '_' are shared parts, not jobs."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

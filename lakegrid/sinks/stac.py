@@ -2,7 +2,7 @@
 
 Documents are built as DataFrame rows (one JSON text per catalog, collection
 and item, with relative links), then written by the tasks that hold them,
-each file written aside and renamed.  Nothing passes through the driver.
+each file written aside and renamed.  Nothing passes through the Spark driver.
 """
 
 from __future__ import annotations
