@@ -35,11 +35,18 @@ def write_batch(df: DataFrame, result_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COL}={batch_id}")
 
 
-def run_available(stream: DataFrame, handle, checkpoint_dir: str) -> None:
-    """Process everything the stream holds now, in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def run_available(stream: DataFrame, handle, checkpoint_dir: str, interval: str | None = None):
+    """Process everything the stream holds now, in micro-batches, then stop.
+
+    With ``interval`` (such as ``"5 minutes"``) the stream keeps running,
+    starting a micro-batch at that interval, and the running
+    ``StreamingQuery`` is returned instead.
+    """
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def has_rows(spark: SparkSession, result_dir: str) -> bool:

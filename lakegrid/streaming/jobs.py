@@ -33,11 +33,13 @@ LISTING_SCHEMA = "path string, size_b bigint, modified_at timestamp_ntz"
 OUTCOME_SCHEMA = "src string, dst string, outcome string, success boolean"
 
 
-def incremental_qaqc(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def incremental_qaqc(spark: SparkSession, root: str, state_dir: str | None = None, interval: str | None = None):
     """Quality report rows appended for newly listed raster files only.
 
     Paths already in the stored report are skipped, so a file listed again,
-    or a batch replayed after a stop, adds no row twice.
+    or a batch replayed after a stop, adds no row twice.  With ``interval``
+    the stream keeps running and its ``StreamingQuery`` is returned; the
+    stored report is then read with :func:`stored_qaqc`.
     """
     result, ckpt = state_folders(spark, state_dir, "incremental-qaqc")
 
@@ -47,7 +49,13 @@ def incremental_qaqc(spark: SparkSession, root: str, state_dir: str | None = Non
         new = files.join(done, "path", "left_anti")
         write_batch(report_for_files(spark, root, new), result, batch_id)
 
-    run_available(stream_table(spark, root, "lake_files"), handle, ckpt)
+    running = run_available(stream_table(spark, root, "lake_files"), handle, ckpt, interval)
+    return running if running is not None else read_result(spark, result, QAQC_SCHEMA).drop(BATCH_COL)
+
+
+def stored_qaqc(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The quality report stored under a state folder of :func:`incremental_qaqc`."""
+    result, _ = state_folders(spark, state_dir, "incremental-qaqc")
     return read_result(spark, result, QAQC_SCHEMA).drop(BATCH_COL)
 
 

@@ -79,3 +79,17 @@ def test_streams_resume_and_match_batch(spark, lake, tmp_path):
             else:
                 assert (got.dst, got.outcome, got.success) == (want.dst, want.outcome, want.success)
         assert set(inc) <= set(batch)
+
+
+def test_running_stream_picks_up_new_files(spark, lake, tmp_path):
+    root, halves = lake
+    state = str(tmp_path / "live")
+    query = S.incremental_qaqc(spark, root, state, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _land_second_half(root, halves)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    report = raster.raster_qaqc_report(spark, root)
+    assert _rows(S.stored_qaqc(spark, state), report.columns) == _rows(report, report.columns)
