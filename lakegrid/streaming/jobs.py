@@ -59,8 +59,13 @@ def stored_qaqc(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_result(spark, result, QAQC_SCHEMA).drop(BATCH_COL)
 
 
-def catalog_asset_upsert_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Catalog asset table kept current from the object listing read as a stream, upserted by asset key."""
+def catalog_asset_upsert_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                                interval: str | None = None):
+    """Catalog asset table kept current from the object listing read as a stream, upserted by asset key.
+
+    With ``interval`` the stream keeps running and its ``StreamingQuery`` is
+    returned; the current table is then read with :func:`stored_assets`.
+    """
     result, ckpt = state_folders(spark, state_dir, "asset-upsert")
     parquet = C.parquet_info(read_table(spark, root, "parquet_footers"))
 
@@ -68,17 +73,26 @@ def catalog_asset_upsert_stream(spark: SparkSession, root: str, state_dir: str |
         assets = C.catalog_assets(batch, parquet).select(*ASSET_COLUMNS).dropDuplicates(list(ASSET_KEY))
         write_batch(assets, result, batch_id)
 
-    run_available(stream_table(spark, root, "lake_objects"), handle, ckpt)
+    running = run_available(stream_table(spark, root, "lake_objects"), handle, ckpt, interval)
+    return running if running is not None else latest_per_key(read_result(spark, result, ASSET_SCHEMA), ASSET_KEY)
+
+
+def stored_assets(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current asset table under a state folder of :func:`catalog_asset_upsert_stream`."""
+    result, _ = state_folders(spark, state_dir, "asset-upsert")
     return latest_per_key(read_result(spark, result, ASSET_SCHEMA), ASSET_KEY)
 
 
-def upload_log_stream_report(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def upload_log_stream_report(spark: SparkSession, root: str, state_dir: str | None = None,
+                             interval: str | None = None):
     """Upload run report kept current from the upload log read as a stream.
 
     Every arriving attempt is stored once (rows shipped twice are dropped
     against what is stored); late rows are never dropped.  After each batch
     the report rows of the runs it touched are recomputed from the stored
-    attempts and upserted.
+    attempts and upserted.  With ``interval`` the stream keeps running and
+    its ``StreamingQuery`` is returned; read the report with
+    :func:`stored_upload_report`.
     """
     base_result, ckpt = state_folders(spark, state_dir, "upload-report")
     attempts_dir, report_dir = base_result + "/attempts", base_result + "/report"
@@ -93,19 +107,27 @@ def upload_log_stream_report(spark: SparkSession, root: str, state_dir: str | No
                                        "time")
         write_batch(rep, report_dir, batch_id)
 
-    run_available(stream_table(spark, root, "upload_log"), handle, ckpt)
-    return latest_per_key(read_result(spark, report_dir, REPORT_SCHEMA), ("id",))
+    running = run_available(stream_table(spark, root, "upload_log"), handle, ckpt, interval)
+    return running if running is not None else latest_per_key(read_result(spark, report_dir, REPORT_SCHEMA), ("id",))
+
+
+def stored_upload_report(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current upload report under a state folder of :func:`upload_log_stream_report`."""
+    base_result, _ = state_folders(spark, state_dir, "upload-report")
+    return latest_per_key(read_result(spark, base_result + "/report", REPORT_SCHEMA), ("id",))
 
 
 def incremental_cog_conversion(spark: SparkSession, root: str, state_dir: str | None = None, tile: int = 32,
-                               compression: str = "deflate") -> DataFrame:
+                               compression: str = "deflate", interval: str | None = None):
     """Convert rasters to COG as they are listed; a restart never converts a file twice.
 
     Every batch stores the listing rows it saw, plans the sources not yet
     decided against everything listed so far (targets this job wrote do not
     count as existing files), writes the converted ones aside and renames
     them into place, then stores their outcome rows.  A collision with a
-    source decided in an earlier batch marks only the newer source.
+    source decided in an earlier batch marks only the newer source.  With
+    ``interval`` the stream keeps running and its ``StreamingQuery`` is
+    returned; read the outcomes with :func:`stored_cog_outcomes`.
     """
     from lakegrid.plans.conversion import settle_outcomes, under_root
     from lakegrid.sinks.cog import write_cogs
@@ -125,5 +147,11 @@ def incremental_cog_conversion(spark: SparkSession, root: str, state_dir: str |
         written = write_cogs(tiles, bands, targets, tile=tile, compression=compression)
         write_batch(settle_outcomes(plan, written), result, batch_id)
 
-    run_available(stream_table(spark, root, "lake_files"), handle, ckpt)
+    running = run_available(stream_table(spark, root, "lake_files"), handle, ckpt, interval)
+    return running if running is not None else read_result(spark, result, OUTCOME_SCHEMA).drop(BATCH_COL)
+
+
+def stored_cog_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The outcome rows under a state folder of :func:`incremental_cog_conversion`."""
+    result, _ = state_folders(spark, state_dir, "incremental-cog")
     return read_result(spark, result, OUTCOME_SCHEMA).drop(BATCH_COL)

@@ -83,13 +83,23 @@ def test_streams_resume_and_match_batch(spark, lake, tmp_path):
 
 def test_running_stream_picks_up_new_files(spark, lake, tmp_path):
     root, halves = lake
-    state = str(tmp_path / "live")
-    query = S.incremental_qaqc(spark, root, state, interval="1 second")
+    state = {k: str(tmp_path / k) for k in ("qaqc", "assets", "uploads")}
+    queries = [S.incremental_qaqc(spark, root, state["qaqc"], interval="1 second"),
+               S.catalog_asset_upsert_stream(spark, root, state["assets"], interval="1 second"),
+               S.upload_log_stream_report(spark, root, state["uploads"], interval="1 second")]
     try:
-        query.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
         _land_second_half(root, halves)
-        query.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
     finally:
-        query.stop()
+        for q in queries:
+            q.stop()
     report = raster.raster_qaqc_report(spark, root)
-    assert _rows(S.stored_qaqc(spark, state), report.columns) == _rows(report, report.columns)
+    assert _rows(S.stored_qaqc(spark, state["qaqc"]), report.columns) == _rows(report, report.columns)
+    cols = ["bucket", "item", "asset_key", "href", "media_type", "size"]
+    assert _rows(S.stored_assets(spark, state["assets"]), cols) == _rows(catalog.catalog_assets(spark, root), cols)
+    rep = publish.publish_report(spark, root).select(
+        "id", "n_files", "completed", F.size("failed").cast("long").alias("failed_count"), "time")
+    assert _rows(S.stored_upload_report(spark, state["uploads"]), rep.columns) == _rows(rep, rep.columns)
