@@ -91,3 +91,21 @@ def test_curve_fitting_recovers_a_double_logistic(spark):
     assert set(by) == {"harmonic", "double_logistic", "linear"}
     assert np.sqrt(np.mean((np.array(by["double_logistic"]) - truth) ** 2)) < 0.02
     assert np.allclose(by["linear"], truth)
+
+
+def test_published_season_table_joins_its_parts(spark, sf01, tmp_path):
+    table = P.publish_phenology_plus_rain(spark, sf01, str(tmp_path / "pheno"))
+    rows = {(r.pixel, r.flag): r for r in table.collect()}
+    best = {(r.pixel, r.flag): r for r in P.fit_quality(spark, sf01).collect() if r.best}
+    der = {(r.pixel, r.flag, r.method): r for r in P.season_dates_der(spark, sf01).collect()}
+    trs = {(r.pixel, r.flag, r.method): r for r in P.season_dates_trs(spark, sf01).collect()}
+    rain = {(r.pixel, r.flag): r for r in P.seasonal_rainfall(spark, sf01).collect()}
+    assert set(rows) == set(best)
+    for key, r in rows.items():
+        b = best[key]
+        assert r.meth == b.method and r.NSE == b.NSE and r.RMSE == b.RMSE and r.pvalue == b.pvalue
+        assert (r.der_sos, r.der_eos) == (der[key + (b.method,)].der_sos, der[key + (b.method,)].der_eos)
+        assert r.trs5_eos == trs[key + (b.method,)].trs5_eos and r.rain_der == rain[key].rain_der
+    folders = [p for p in (tmp_path / "pheno").iterdir() if p.name.startswith("admin0_name=")]
+    assert len(folders) == len({r.admin0_name for r in rows.values()})
+    assert all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
