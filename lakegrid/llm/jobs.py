@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrid.llm import decontamination, exact_dedup
+from lakegrid.llm import decontamination, exact_dedup, simhash
 from lakegrid.sources.tables import read_table
 
 
@@ -21,3 +21,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: its SimHash fingerprint and the component of near copies it belongs to."""
+    found = simhash.near_copies(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
