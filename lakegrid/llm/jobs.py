@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrid.llm import decontamination, exact_dedup, simhash
+from lakegrid.llm import decontamination, exact_dedup, packing, secret_scan, simhash, token_counts
 from lakegrid.sources.tables import read_table
 
 
+PACKING_VOCABULARY = "word_bpe_49k.json"
+COUNTED_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: how many secrets of each kind its text holds, and where."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(r.kind) for r in secret_scan.RULES],
+                        F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every tokenised document with its place in a training sequence."""
+    docs = read_table(spark, root, "documents")
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(PACKING_VOCABULARY), with_ids=False))
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document: the document that stays for its text, and how many share it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -23,6 +50,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: its bytes and tokens, and whether it exceeds the context length."""
+    counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(COUNTED_MODEL))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document: its SimHash fingerprint and the component of near copies it belongs to."""
     found = simhash.near_copies(read_table(spark, root, "documents"))
