@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrid.llm import decontamination, exact_dedup, packing, secret_scan, simhash, token_counts
+from lakegrid.llm import (
+    decontamination, exact_dedup, language, license_scan, packing, quality, secret_scan, simhash, token_counts, warc,
+)
+from lakegrid.session import cut_lineage, scratch_dir
 from lakegrid.sources.tables import read_table
 
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTED_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+GOOD_SCORE = 0.3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,12 +34,48 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
 
 
+def archived_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every page to WARC bundles in ``folder`` and return what their records say when read back."""
+    index = warc.write_bundles(warc.classify_payloads(read_table(spark, root, "pages")), folder or scratch_dir(spark, "warc"))
+    return warc.read_records(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: the chance that its text is good, learned from the labels of four fifths of them."""
+    stats = cut_lineage(quality.document_statistics(read_table(spark, root, "documents")))
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(stats.filter(~language.held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    return quality.score(stats, model).select(
+        "doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def fit_languages(docs: DataFrame):
+    """The language model of a documents table, learned from the documents that are not held out."""
+    return language.fit(docs.filter(~language.held_out(docs["doc_id"])))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: its language, learned from the languages of four fifths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs.drop("lang"), fit_languages(docs))
+    return found.select("row.doc_id", language.held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every tokenised document with its place in a training sequence."""
     docs = read_table(spark, root, "documents")
     return packing.pack(packing.token_pieces(docs, tokenizer_file(PACKING_VOCABULARY), with_ids=False))
 
 
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: the license notices in its text, and where."""
+    found = license_scan.find_licenses(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_notices"),
+                        F.array_sort(F.array_distinct("licenses.name")).alias("license_ids"), "licenses")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document: the document that stays for its text, and how many share it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
