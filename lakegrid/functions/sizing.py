@@ -20,11 +20,9 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, or None where the session cannot tell."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+    """The optimizer's size estimate of ``df`` in bytes, or None in a remote session, which cannot tell."""
+    plan = getattr(df, "_jdf", None)
+    return None if plan is None else int(str(plan.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:

@@ -22,15 +22,10 @@ THRESHOLD_SHARES = (("trs2", 0.2), ("trs5", 0.5))
 MIN_NSE = 0.5
 
 
-def curve_rows(curves: DataFrame) -> DataFrame:
-    """One row per (pixel, flag, method, day); repeated rows are copies."""
-    return curves.dropDuplicates(list(CURVE) + ["day"])
-
-
 def season_dates_der(curves: DataFrame) -> DataFrame:
     """Dates of the steepest rise (sos) and steepest fall (eos) of each fitted curve; ties to the earliest."""
     w = Window.partitionBy(*CURVE).orderBy("day")
-    c = curve_rows(curves).select(*CURVE, "day", (F.col("ndvi_fit") - F.lag("ndvi_fit").over(w)).alias("rise"))
+    c = curves.select(*CURVE, "day", (F.col("ndvi_fit") - F.lag("ndvi_fit").over(w)).alias("rise"))
     rise, day = F.col("rise"), F.col("day")
     return c.groupBy(*CURVE).agg(
         F.min_by(day, F.when(rise > 0, F.struct(-rise, day))).alias("der_sos"),
@@ -41,7 +36,7 @@ def season_dates_trs(curves: DataFrame, shares=THRESHOLD_SHARES) -> DataFrame:
     """Dates where each curve first reaches, and after its peak first drops below, a share of its amplitude."""
     w = Window.partitionBy(*CURVE)
     f, day = F.col("ndvi_fit"), F.col("day")
-    c = curve_rows(curves).select(*CURVE, "day", "ndvi_fit").withColumn("mn", F.min(f).over(w)).withColumn(
+    c = curves.select(*CURVE, "day", "ndvi_fit").withColumn("mn", F.min(f).over(w)).withColumn(
         "mx", F.max(f).over(w))
     c = c.withColumn("peak", F.min(F.when(f == F.col("mx"), day)).over(w))
     aggs = []
@@ -58,10 +53,10 @@ def fit_quality(curves: DataFrame) -> DataFrame:
     Sums are JVM aggregates; only the p-value of the reduced per-curve rows
     goes through an Arrow-batched Pandas UDF.
     """
-    obs = curve_rows(curves).filter(F.col("ndvi_obs").isNotNull())
-    o, f = F.col("ndvi_obs"), F.col("ndvi_fit")
-    agg = obs.groupBy(*CURVE).agg(
-        F.count("*").alias("n"), F.covar_pop(f, o).alias("cov"), F.var_pop(o).alias("vo"), F.var_pop(f).alias("vf"),
+    o = F.col("ndvi_obs")
+    f = F.when(o.isNotNull(), F.col("ndvi_fit"))
+    agg = curves.groupBy(*CURVE).agg(
+        F.count(o).alias("n"), F.covar_pop(f, o).alias("cov"), F.var_pop(o).alias("vo"), F.var_pop(f).alias("vf"),
         F.sum((o - f) * (o - f)).alias("sse"))
     n = F.col("n")
     defined = (n >= 3) & (F.col("vo") > 0) & (F.col("vf") > 0)
@@ -87,7 +82,7 @@ def best_dates(curves: DataFrame) -> DataFrame:
 def seasonal_rainfall(curves: DataFrame, best: DataFrame | None = None) -> DataFrame:
     """Rain of the best method's rows between each pair of season dates, both ends included."""
     best = best if best is not None else best_dates(curves)
-    rows = curve_rows(curves).select(*CURVE, "day", "rain_mm")
+    rows = curves.select(*CURVE, "day", "rain_mm")
     j = rows.join(best.select(*CURVE, "der_sos", "der_eos", "trs2_sos", "trs2_eos", "trs5_sos", "trs5_eos"), list(CURVE))
     day = F.col("day")
 
@@ -108,7 +103,7 @@ def phenology_summary(curves: DataFrame, min_nse: float = MIN_NSE) -> DataFrame:
     """
     best = fit_quality(curves).filter(F.col("best") & (F.col("NSE") >= min_nse))
     der = season_dates_der(curves)
-    places = curve_rows(curves).groupBy(*SEASON).agg(
+    places = curves.groupBy(*SEASON).agg(
         F.min("admin0_name").alias("admin0_name"), F.min("admin1_name").alias("admin1_name"))
     px = best.join(der, list(CURVE)).join(places, list(SEASON)).select(
         "admin0_name", "admin1_name", "flag", F.unix_date("der_sos").alias("sos"), F.unix_date("der_eos").alias("eos"))
@@ -126,7 +121,7 @@ def phenology_plus_rain(curves: DataFrame) -> DataFrame:
     """The published per-pixel season table."""
     best = best_dates(curves)
     rain = seasonal_rainfall(curves, best)
-    places = curve_rows(curves).groupBy(*SEASON).agg(
+    places = curves.groupBy(*SEASON).agg(
         F.min("admin0_name").alias("admin0_name"), F.min("admin1_name").alias("admin1_name"))
     out = best.join(rain, list(SEASON)).join(places, list(SEASON))
     return out.select(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lakegrid.functions.cells import is_valid
 from lakegrid.functions.joins import join_null_safe
 from lakegrid.functions.sizing import broadcast_if_small
-from lakegrid.operators.raster import band_headers
 
 # The lake's exposure stack and admin2 code grid.
 EXPOSURE_STACK = "/data/lake/exposure/stack/global/exposure_stack_v3.tif"
@@ -42,9 +41,11 @@ def _layer_tiles(tiles: DataFrame, bands: DataFrame, layers) -> DataFrame:
     (one header row per layer) are broadcast after a size check.
     """
     wanted = tiles.sparkSession.createDataFrame([(f, b, n) for f, b, n in layers], "file_path string, band int, layer string")
-    heads = broadcast_if_small(band_headers(bands).select("file_path", "band", "nodata").join(
-        F.broadcast(wanted), ["file_path", "band"]))
-    t = tiles.join(heads, ["file_path", "band"])
+    heads = broadcast_if_small(bands.select("file_path", "band", "nodata").join(
+        F.broadcast(wanted), ["file_path", "band"]), bounded_by=bands)
+    # Stated as values, the files and bands reach the Parquet scan, which then skips all other rasters.
+    t = tiles.filter(F.col("file_path").isin(sorted({f for f, _, _ in layers}))
+                     & F.col("band").isin(sorted({b for _, b, _ in layers}))).join(heads, ["file_path", "band"])
     masked = F.transform("cell_values", lambda v: F.when(is_valid(v, F.col("nodata")), v))
     return t.select("layer", *_TILE, masked.alias("cells"))
 

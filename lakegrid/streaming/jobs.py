@@ -117,7 +117,7 @@ def stored_upload_report(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest_per_key(read_result(spark, base_result + "/report", REPORT_SCHEMA), ("id",))
 
 
-def incremental_cog_conversion(spark: SparkSession, root: str, state_dir: str | None = None, tile: int = 32,
+def incremental_cog_conversion(spark: SparkSession, root: str, state_dir: str | None = None, tile: int = 256,
                                compression: str = "deflate", interval: str | None = None):
     """Convert rasters to COG as they are listed; a restart never converts a file twice.
 
