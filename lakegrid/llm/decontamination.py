@@ -17,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegrid.functions.sizing import broadcast_if_small
+from lakegrid.functions.sizing import BROADCAST_BYTE_LIMIT, broadcast_if_small
 
 SPAN = 10
 GRAM = 5
+# A benchmark up to this size is broadcast: a window for each of its words takes some ten times the word's own bytes.
+ITEM_BYTES = BROADCAST_BYTE_LIMIT // 16
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII characters that part words, once A-Z are in lower case.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -69,8 +71,8 @@ def _marked(texts: DataFrame, keys: list[str], items: DataFrame, span: int) -> D
     prints = known.select("print").distinct().withColumn("met", F.lit(True))
     entry = F.col("start") == 0
     met = (_windows(texts, keys, span)
-           .join(broadcast_if_small(prints, bounded_by=items), "print", "left").filter(entry | F.col("met")))
-    whole = met.join(broadcast_if_small(known, bounded_by=items), ["print", "whole_a", "whole_b"], "left")
+           .join(broadcast_if_small(prints, ITEM_BYTES, bounded_by=items), "print", "left").filter(entry | F.col("met")))
+    whole = met.join(broadcast_if_small(known, ITEM_BYTES, bounded_by=items), ["print", "whole_a", "whole_b"], "left")
     return (whole.filter(entry | F.col("items").isNotNull())
             .select(*keys, "n_words", "start", F.lit(span).alias("span"),
                     F.when(~entry, F.col("items")).alias("items")))
