@@ -27,9 +27,9 @@ from lakegrid.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-SHARE_PIECES = 20_000
+SHARE_PIECES = 10_000
 KEPT_CHARS = 40
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class WordIds(dict):
@@ -40,6 +40,11 @@ class WordIds(dict):
         self.encode = Tokenizer.from_str(tokenizer).encode
 
     def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(".,!?")
+        if stem != word and stem.isalpha():
+            return self[stem] + self[word[len(stem):]]  # letters and signs never share a token
+        if word.isascii() and word.isalpha() and not word.islower():
+            return self[word.lower()]
         ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= KEPT_CHARS:
             if len(self) >= CACHED_WORDS:
@@ -53,7 +58,7 @@ class WordIds(dict):
 
 
 def read_tokenizer(path: str) -> str:
-    """A tokenizer file, if it drops white space and so encodes each word by itself."""
+    """A tokenizer file, if it ignores case and white space and parts letters from signs."""
     with open(path, encoding="utf-8") as f:
         tokenizer = f.read()
     probe = "  One two\n\nthree, 4  "
