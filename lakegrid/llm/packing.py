@@ -14,6 +14,7 @@ last sequence in each share.
 
 from __future__ import annotations
 
+import struct
 import zlib
 
 import numpy as np
@@ -37,7 +38,8 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        loaded = Tokenizer.from_str(tokenizer)
+        self.encode, self.merge = loaded.encode, loaded.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,!?")
@@ -45,7 +47,11 @@ class WordIds(dict):
             return self[stem] + self[word[len(stem):]]  # letters and signs never share a token
         if word.isascii() and word.isalpha() and not word.islower():
             return self[word.lower()]
-        ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isascii() and word.isalpha():  # what normalising and splitting leave as it is
+            found = [t.id for t in self.merge(word)]
+        else:
+            found = self.encode(word, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= KEPT_CHARS:
             if len(self) >= CACHED_WORDS:
                 self.clear()
