@@ -22,9 +22,67 @@ POINT_TYPE = StructType([StructField("x", DoubleType()), StructField("y", Double
 RINGS_TYPE = ArrayType(ArrayType(POINT_TYPE))
 POLYGONS_TYPE = ArrayType(ArrayType(ArrayType(POINT_TYPE)))
 
+BOX_TYPE = StructType([StructField(c, DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax")])
+
 WKB_POLYGON, WKB_MULTIPOLYGON = 3, 6
 
 
+def wkb_parts(buf: bytes) -> list[tuple[int, int, np.ndarray]]:
+    """(geometry type, ring number, coordinates) of each point, line or ring of a 2-D WKB geometry, nested ones included."""
+    parts = []
+
+    def coordinates(kind, ring, at, order, n):
+        parts.append((kind, ring, np.frombuffer(buf, order + "f8", 2 * n, at).reshape(n, 2)))
+        return at + 16 * n
+
+    def read(at):
+        order = "<" if buf[at] == 1 else ">"
+        number = lambda place: struct.unpack_from(order + "I", buf, place)[0]
+        kind, at = number(at + 1) % 1000, at + 5
+        if kind == 1:
+            return coordinates(kind, 0, at, order, 1)
+        n, at = number(at), at + 4
+        if kind == 2:
+            return coordinates(kind, 0, at, order, n)
+        for ring in range(n):
+            at = coordinates(kind, ring, at + 4, order, number(at)) if kind == WKB_POLYGON else read(at)
+        return at
+
+    read(0)
+    return parts
+
+
+def bounds_of(parts) -> tuple[float, float, float, float] | None:
+    """Least and greatest x and y of all vertices; None without a vertex (an empty point is stored as NaN)."""
+    points = np.concatenate([xy for _, _, xy in parts]) if parts else np.empty((0, 2))
+    points = points[~np.isnan(points).any(axis=1)]
+    return (*points.min(axis=0).tolist(), *points.max(axis=0).tolist()) if len(points) else None
+
+
+@pandas_udf(BOX_TYPE)
+def wkb_bounds(geometry: pd.Series) -> pd.DataFrame:
+    """Bounding box of each WKB geometry; all four fields are NULL for a NULL or empty one."""
+    boxes = [None if g is None else bounds_of(wkb_parts(bytes(g))) for g in geometry]
+    return pd.DataFrame([b or (None,) * 4 for b in boxes], columns=["xmin", "ymin", "xmax", "ymax"], dtype=float)
+
+
+@pandas_udf(DoubleType())
+def wkb_area(geometry: pd.Series) -> pd.Series:
+    """Planar area of each WKB geometry: its outer rings less their holes; 0 for points and lines."""
+    def area(buf):
+        if buf is None:
+            return None
+        total = 0.0
+        for kind, ring, xy in wkb_parts(bytes(buf)):
+            if kind == WKB_POLYGON and len(xy):
+                x, y = (xy - xy[0]).T
+                size = abs(float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))) / 2
+                total += -size if ring else size
+        return total
+
+    return geometry.map(area).astype(float)
+
+
 def _read_polygon(buf: bytes, off: int, order: str, out: list) -> int:
     n = struct.unpack_from(order + "I", buf, off)[0]
     off += 4

@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FIT_METHODS = ("harmonic", "double_logistic", "linear")
+# Each method with the observations it needs at least.
+FIT_METHODS = {"harmonic": 5, "double_logistic": 2, "linear": 1}
 LOGISTIC_RATES = (0.03, 0.06, 0.12, 0.25)
 MIDPOINT_STEPS = 9
-MIN_OBSERVATIONS = 5
 REFINE_ROUNDS = 60
 
 
@@ -84,8 +84,8 @@ def fit_season(pdf: pd.DataFrame) -> pd.DataFrame:
     t, y = obs.index.to_numpy(dtype=float), obs.to_numpy(dtype=float)
     tq = days.astype(float)
     out = []
-    for method in FIT_METHODS:
-        if len(t) < MIN_OBSERVATIONS:
+    for method, needed in FIT_METHODS.items():
+        if len(t) < needed:
             fit = np.full(len(tq), np.nan)
         elif method == "harmonic":
             fit = _harmonic(t, y, tq, max(tq.max() - tq.min(), 1.0) + 8.0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegrid.functions.cells import is_valid
-from lakegrid.functions.joins import join_null_safe
+from lakegrid.functions.geometry import wkb_area
 from lakegrid.functions.sizing import broadcast_if_small
 
 # The lake's exposure stack and admin2 code grid.
@@ -98,10 +98,6 @@ def zonal_stats(zoned: DataFrame, stack_bands=STACK_BANDS) -> DataFrame:
         F.min("c.v").alias("min"), F.max("c.v").alias("max"))
 
 
-def unit_names(units: DataFrame) -> DataFrame:
-    return units.select("unit_code", *NAMES, "iso3c", "claimed_by")
-
-
 def admin_rollup(values: DataFrame, units: DataFrame, value_col: str, out_col: str = "value") -> DataFrame:
     """Totals of ``value_col`` per unit rolled up to admin levels 2, 1 and 0, with no grand total.
 
@@ -116,18 +112,37 @@ def admin_rollup(values: DataFrame, units: DataFrame, value_col: str, out_col: s
     return out.filter(F.col("_gid") != 7).select(*NAMES, level.cast("int").alias("level"), out_col)
 
 
+def stats_by_level(stats: DataFrame, units: DataFrame) -> DataFrame:
+    """Zonal counts and sums of every band added up to admin levels 1 and 0.
+
+    NULL names group like values, so ``level`` tells a level 0 row from a level 1 row
+    without a name.  A sum is NULL when no cell was counted.
+    """
+    names = broadcast_if_small(units.select("unit_code", "admin0_name", "admin1_name"))
+    a0, a1, band = (F.col(c) for c in ("admin0_name", "admin1_name", "band"))
+    return stats.join(names, "unit_code").groupingSets([[a0, a1, band], [a0, band]], a0, a1, band).agg(
+        (1 - F.grouping("admin1_name")).cast("int").alias("level"), F.sum("count").alias("count"), F.sum("sum").alias("sum")
+    ).select("level", "admin0_name", "admin1_name", F.col("band").cast("int").alias("band"), "count", "sum")
+
+
 def reallocate_disputed(zonal: DataFrame, units: DataFrame) -> DataFrame:
-    """Per (iso3c, band): own units' sums, the sums of disputed units it claims, and their total."""
-    u = broadcast_if_small(unit_names(units))
-    z = zonal.select("unit_code", "band", "sum").join(u, "unit_code")
-    own = z.filter(F.col("claimed_by").isNull()).groupBy("iso3c", "band").agg(F.sum("sum").alias("own_sum"))
-    claims = z.filter(F.col("claimed_by").isNotNull()).select(
-        "unit_code", "band", "sum", F.explode(F.array_distinct("claimed_by")).alias("iso3c"))
-    disputed = claims.groupBy("iso3c", "band").agg(F.sum("sum").alias("disputed_sum"))
-    out = join_null_safe(own, disputed, ["iso3c", "band"], "full")
-    ds = F.coalesce(F.col("disputed_sum"), F.lit(0.0))
-    return out.select("iso3c", F.col("band").cast("int").alias("band"), "own_sum", ds.alias("disputed_sum"),
-                      (F.col("own_sum") + ds).alias("total"))
+    """Per (iso3c, band): own units' sums, those of the disputed units it claims, their total, and the mean of all.
+
+    A disputed unit counts in full for each country that claims it and for no other.
+    ``mean`` weights the units' means by their planar areas.  Sums are 0, and the mean
+    NULL, where no unit has a value.
+    """
+    disputed = F.col("claimed_by").isNotNull()
+    countries = F.when(disputed, F.array_distinct("claimed_by")).otherwise(F.array("iso3c"))
+    places = units.select("unit_code", disputed.alias("disputed"), wkb_area("geometry").alias("area"),
+                          F.explode(countries).alias("iso3c")).filter(F.col("iso3c").isNotNull())
+    own, claimed = F.when(~F.col("disputed"), F.col("sum")), F.when(F.col("disputed"), F.col("sum"))
+    known_area = F.when(F.col("mean").isNotNull(), F.col("area"))
+    out = zonal.join(broadcast_if_small(places, bounded_by=units), "unit_code").groupBy("iso3c", "band").agg(
+        F.coalesce(F.sum(own), F.lit(0.0)).alias("own_sum"), F.coalesce(F.sum(claimed), F.lit(0.0)).alias("disputed_sum"),
+        F.try_divide(F.sum(F.col("mean") * F.col("area")), F.sum(known_area)).alias("mean"))
+    return out.select("iso3c", F.col("band").cast("int").alias("band"), "own_sum", "disputed_sum",
+                      (F.col("own_sum") + F.col("disputed_sum")).alias("total"), "mean")
 
 
 def split_by_mask(zoned: DataFrame, cattle_band: int = 2, mask_band: int = 7, rural_band: int = 5,
