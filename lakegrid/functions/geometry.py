@@ -66,6 +66,18 @@ def wkb_bounds(geometry: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([b or (None,) * 4 for b in boxes], columns=["xmin", "ymin", "xmax", "ymax"], dtype=float)
 
 
+@pandas_udf(BinaryType())
+def wkb_of_box(box: pd.Series) -> pd.Series:
+    """WKB polygon of each array [xmin, ymin, xmax, ymax]; NULL for NULL and for other lengths."""
+    def polygon(b):
+        if b is None or len(b) != 4:
+            return None
+        x0, y0, x1, y1 = b
+        return struct.pack("<BIII10d", 1, WKB_POLYGON, 1, 5, x0, y0, x1, y0, x1, y1, x0, y1, x0, y0)
+
+    return box.map(polygon)
+
+
 @pandas_udf(DoubleType())
 def wkb_area(geometry: pd.Series) -> pd.Series:
     """Planar area of each WKB geometry: its outer rings less their holes; 0 for points and lines."""

@@ -176,13 +176,12 @@ def national_rows(national: DataFrame, year: int = ALLOCATION_YEAR, commodities=
         (F.col("year") == year) & F.col("commodity").isin(names))
 
 
-def allocate_national(zoned: DataFrame, units: DataFrame, national: DataFrame,
-                      commodities=COMMODITY_BANDS, year: int = ALLOCATION_YEAR) -> DataFrame:
-    """Spread each country's national value over its cells in proportion to a weight band.
+def weigh_cells(zoned: DataFrame, units: DataFrame, values: DataFrame, commodities=COMMODITY_BANDS) -> DataFrame:
+    """Cells with a weight ``w``, their country's total weight ``w_total`` and its row of ``values``.
 
-    The per-country weight totals are a partial aggregation (tiny: one row
-    per country and commodity) joined back by broadcast, so a country
-    holding a large share of the cells never lands in one task.
+    ``values`` has one row per iso3c and commodity.  The totals are a partial
+    aggregation of one row per country and commodity, joined back by broadcast, so a
+    country holding a large share of the cells never lands in one task.
     """
     countries = broadcast_if_small(units.filter(F.col("claimed_by").isNull() & F.col("iso3c").isNotNull())
                                    .select("unit_code", "iso3c"))
@@ -190,12 +189,17 @@ def allocate_national(zoned: DataFrame, units: DataFrame, national: DataFrame,
     weights = cells.select("x", "y", "unit_code", "iso3c", F.explode(F.array(*[
         F.struct(F.lit(c).alias("commodity"), F.col(f"b{b}").alias("w")) for c, b in commodities])).alias("c")).select(
         "x", "y", "unit_code", "iso3c", "c.commodity", "c.w").filter(F.col("w").isNotNull())
-    nat = broadcast_if_small(national_rows(national, year, commodities).select(
-        "iso3c", "commodity", F.col("value_lcu").alias("national_lcu"), "lcu_per_usd"))
-    weights = weights.join(nat, ["iso3c", "commodity"])
-    # One total per country and commodity: bounded by the national table.
+    weights = weights.join(broadcast_if_small(values), ["iso3c", "commodity"])
     totals = broadcast_if_small(weights.groupBy("iso3c", "commodity").agg(F.sum("w").alias("w_total")),
-                                bounded_by=national)
-    out = weights.join(totals, ["iso3c", "commodity"])
+                                bounded_by=values)
+    return weights.join(totals, ["iso3c", "commodity"])
+
+
+def allocate_national(zoned: DataFrame, units: DataFrame, national: DataFrame,
+                      commodities=COMMODITY_BANDS, year: int = ALLOCATION_YEAR) -> DataFrame:
+    """Spread each country's national value over its cells in proportion to a weight band."""
+    values = national_rows(national, year, commodities).select(
+        "iso3c", "commodity", F.col("value_lcu").alias("national_lcu"), "lcu_per_usd")
     value = F.when(F.col("w_total") != 0, F.col("national_lcu") * F.col("w") / F.col("w_total"))
-    return out.select("x", "y", "unit_code", "iso3c", "commodity", value.alias("value_lcu"), "lcu_per_usd")
+    return weigh_cells(zoned, units, values, commodities).select(
+        "x", "y", "unit_code", "iso3c", "commodity", value.alias("value_lcu"), "lcu_per_usd")

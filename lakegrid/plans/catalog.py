@@ -15,6 +15,9 @@ from lakegrid.sources.tables import read_table
 # Query box (lon/lat degrees) and period of the catalog search job.
 SEARCH_BOX = (10.0, -2.0, 14.0, 2.0)
 SEARCH_PERIOD = ("2024-01-01 00:00:00", "2024-12-31 23:59:59.999999")
+# Period and properties of the datasets listed for each country.
+FINAL_PERIOD = ("2024-01-01 00:00:00", "2025-12-31 23:59:59.999999")
+FINAL_DATASETS = {"processing": "final"}
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +52,15 @@ def search_catalog(spark: SparkSession, root: str, box=SEARCH_BOX, period=SEARCH
     return C.search_catalog(parquet, read_table(spark, root, "lake_objects"), box, period[0], period[1])
 
 
+def country_datasets(spark: SparkSession, root: str, period=FINAL_PERIOD, properties=FINAL_DATASETS) -> DataFrame:
+    """For every country, the GeoParquet datasets that cover it, among those with the given properties and period."""
+    shown = ("domain", "type", "region", "time", "variable")
+    parquet = C.parquet_info(read_table(spark, root, "parquet_footers")).filter("crs = 4326")
+    found = C.search_catalog(parquet, read_table(spark, root, "lake_objects"), None, *period, properties, shown)
+    return C.datasets_by_country(found, read_table(spark, root, "admin_units")).select(
+        "unit_code", "admin0_name", "uri", *shown, "last_modified", "num_rows")
+
+
 def layer_index(spark: SparkSession, root: str) -> DataFrame:
     """Hazard-exposure layer names parsed into their parts."""
     return C.layer_index(read_table(spark, root, "lake_objects"))
