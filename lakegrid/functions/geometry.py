@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 POINT_TYPE = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 RINGS_TYPE = ArrayType(ArrayType(POINT_TYPE))
@@ -24,7 +24,11 @@ POLYGONS_TYPE = ArrayType(ArrayType(ArrayType(POINT_TYPE)))
 
 BOX_TYPE = StructType([StructField(c, DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax")])
 
+SUMMARY_TYPE = StructType([StructField("geometry_type", StringType()), StructField("n_points", LongType())])
+
 WKB_POLYGON, WKB_MULTIPOLYGON = 3, 6
+GEOMETRY_NAMES = {1: "Point", 2: "LineString", 3: "Polygon", 4: "MultiPoint", 5: "MultiLineString",
+                  6: "MultiPolygon", 7: "GeometryCollection"}
 
 
 def wkb_parts(buf: bytes) -> list[tuple[int, int, np.ndarray]]:
@@ -66,6 +70,17 @@ def wkb_bounds(geometry: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([b or (None,) * 4 for b in boxes], columns=["xmin", "ymin", "xmax", "ymax"], dtype=float)
 
 
+@pandas_udf(SUMMARY_TYPE)
+def wkb_summary(geometry: pd.Series) -> pd.DataFrame:
+    """Type name and number of vertices, closing ones included; both are NULL for a NULL geometry."""
+    def facts(g):
+        kind = int.from_bytes(g[1:5], "little" if g[0] else "big") % 1000
+        return GEOMETRY_NAMES.get(kind, "Unknown"), sum(len(xy) for _, _, xy in wkb_parts(g))
+
+    rows = [(None, None) if g is None else facts(bytes(g)) for g in geometry]
+    return pd.DataFrame(rows, columns=["geometry_type", "n_points"]).astype({"n_points": "Int64"})
+
+
 @pandas_udf(BinaryType())
 def wkb_of_box(box: pd.Series) -> pd.Series:
     """WKB polygon of each array [xmin, ymin, xmax, ymax]; NULL for NULL and for other lengths."""
