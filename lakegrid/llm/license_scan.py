@@ -7,6 +7,9 @@ and a notice share a band if their smallest shingle hashes agree; each group
 has so many bands that a window holding ``LEAST_CONTAINMENT`` of a notice is
 missed with a chance of at most ``MISS_CHANCE``.  The shingles of a retrieved
 window are then compared with the notice's exactly.
+
+Related licenses share most of their words.  Where notices of several fit the
+same words, the one with the most shingles found less those missing names them.
 """
 
 from __future__ import annotations
@@ -19,36 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegrid.llm.license_notices import NOTICES
+
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 MISS_CHANCE = 1e-4
 WORD = re.compile(r"\w+")
 # Texts are searched together up to this many characters; a longer text is a block of its own.
 BLOCK_CHARS = 1 << 20
-
-# Notices by SPDX identifier, with their usual wordings.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
-     "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
-     "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-     "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
-     "your option) any later version."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-     "the following conditions are met"),
-)
+END_BITS = 0xFFF
 
 
 def shingle_hashes(words: list[str]) -> np.ndarray:
@@ -76,32 +58,49 @@ class Notices:
 
     def __init__(self, notices):
         self.names = [name for name, _ in notices]
-        self.shingles, self.groups = [], {}
+        self.shingles, self.places, groups = [], [], {}
         for i, (name, text) in enumerate(notices):
             hashes = shingle_hashes(WORD.findall(text.lower()))
             if not len(hashes):
                 raise ValueError(f"the notice for {name} has fewer than {SHINGLE_WORDS} words")
-            self.shingles.append(np.unique(hashes))
+            shingles, first, times = np.unique(hashes, return_index=True, return_counts=True)
+            self.shingles.append(shingles)
+            self.places.append(np.where(times == 1, first, -1))
             # Windows advance by ``step`` shingles and are three steps long; step 0 stands for single shingles.
-            step = 1 << (len(self.shingles[-1]) - 1).bit_length() >> 1 if len(self.shingles[-1]) > 1 else 0
-            self.groups.setdefault(step, []).append(i)
-        most = max(map(bands_needed, self.groups))
+            step = 1 << (len(shingles) - 1).bit_length() >> 1 if len(shingles) > 1 else 0
+            groups.setdefault(step, []).append(i)
+        most = max(map(bands_needed, groups), default=0)
         self.factors = np.random.default_rng(1).integers(0, 1 << 63, most, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.groups = []
+        for step, members in sorted(groups.items()):
+            lows = np.array([[(self.shingles[i] * f).min() for i in members] for f in self.factors[:bands_needed(step)]])
+            # Whether any notice's smallest hash ends in these bits: rules out nearly all windows by one look-up.
+            ends = np.zeros((len(lows), END_BITS + 1), bool)
+            ends[np.arange(len(lows))[:, None], lows & np.uint64(END_BITS)] = True
+            self.groups.append((step, np.array(members), lows, ends))
 
     def windows(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """(notice, first shingle, end) of every window that shares a band with a notice."""
         found = set()
-        for step, members in self.groups.items():
-            width = max(1, step)
-            padded = np.full(-(-len(hashes) // width) * width, hashes[-1], np.uint64)
-            padded[:len(hashes)] = hashes
-            for factor in self.factors[:bands_needed(step)]:
-                low = (padded * factor).reshape(-1, width).min(1)
+        widest = max([1, *(step for step, *_ in self.groups)])
+        padded = np.full(-(-len(hashes) // widest) * widest, hashes[-1], np.uint64)
+        padded[:len(hashes)] = hashes
+        for band, factor in enumerate(self.factors):
+            low, width = padded * factor, 1
+            for step, members, lows, ends in self.groups:
+                while width < step:
+                    low, width = np.minimum(low[::2], low[1::2]), 2 * width
+                if band >= len(lows):
+                    continue
+                least = low
                 if step:
-                    low = np.minimum(low, np.minimum(np.append(low[1:], low[-1]), np.append(low[2:], [low[-1]] * 2)[:len(low)]))
-                for i in members:
-                    at = np.flatnonzero(low == (self.shingles[i] * factor).min())
-                    found |= {(i, a, min(len(hashes), a + max(1, 3 * step))) for a in (at * width).tolist()}
+                    least = low.copy()
+                    np.minimum(least[:-1], low[1:], out=least[:-1])
+                    np.minimum(least[:-2], low[2:], out=least[:-2])
+                at = np.flatnonzero(ends[band][least & np.uint64(END_BITS)])
+                hit, member = np.nonzero(least[at][:, None] == lows[band])
+                found |= {(i, a, min(len(hashes), a + max(1, 3 * step)))
+                          for i, a in zip(members[member].tolist(), (at[hit] * width).tolist(), strict=True) if a < len(hashes)}
         return found
 
     def search(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
@@ -109,18 +108,52 @@ class Notices:
         words = [WORD.findall(t.lower()) for t in texts]
         ends = np.cumsum([len(w) for w in words])
         hashes = shingle_hashes([w for own in words for w in own])
-        spans: list[dict[str, list[tuple[int, int]]]] = [{} for _ in texts]
+        finds: list[dict] = [{} for _ in texts]
         for i, a, b in self.windows(hashes) if len(hashes) else ():
-            for text in range(int(np.searchsorted(ends, a, "right")), len(texts)):
-                start = int(ends[text]) - len(words[text])
-                if start >= b:
-                    break
-                first, last = max(a, start), min(b, int(ends[text]) - SHINGLE_WORDS + 1)
-                own = np.flatnonzero(np.isin(hashes[first:max(first, last)], self.shingles[i]))
-                if len(np.unique(hashes[first + own])) >= LEAST_CONTAINMENT * len(self.shingles[i]):
-                    spans[text].setdefault(self.names[i], []).append(
-                        (first - start + int(own[0]), first - start + int(own[-1]) + SHINGLE_WORDS))
-        return [self._merged(t, s) if s else [] for t, s in zip(texts, spans, strict=True)]
+            known = self.shingles[i]
+            which = np.minimum(np.searchsorted(known, hashes[a:b]), len(known) - 1)
+            at = np.flatnonzero(known[which] == hashes[a:b])
+            if not self._enough(i, which[at]):
+                continue
+            which, at = which[at], at + a
+            text = np.searchsorted(ends, at, "right")
+            inside = at + SHINGLE_WORDS <= ends[text]
+            for t in np.unique(text[inside]).tolist():
+                own = inside & (text == t)
+                for find in self._copies(i, at[own] - (int(ends[t]) - len(words[t])), which[own]):
+                    finds[t][i, int(find[2][0]), int(find[2][-1])] = find
+        return [self._merged(t, self._named(len(w), f)) if f else [] for t, w, f in zip(texts, words, finds, strict=True)]
+
+    def _enough(self, i, which) -> bool:
+        return len(which) >= LEAST_CONTAINMENT * len(self.shingles[i]) <= len(np.unique(which))
+
+    def _copies(self, i, at, which) -> list[tuple[bool, int, np.ndarray, int]]:
+        """(in order, shingles found less those missing, their places, notice) of each copy of a notice.
+
+        A copy ends where the text falls back by more than half the notice.  If
+        only all the shingles together are enough, the notice was rearranged.
+        """
+        if not self._enough(i, which):
+            return []
+        places = self.places[i][which]
+        once = np.flatnonzero(places >= 0)
+        cuts = once[1:][np.diff(places[once]) < -len(self.shingles[i]) / 2]
+        runs = [r for r in np.split(np.arange(len(at)), cuts) if self._enough(i, which[r])]
+        return [(bool(runs), 2 * len(np.unique(which[r])) - len(self.shingles[i]), at[r], i)
+                for r in runs or [np.arange(len(at))]]
+
+    def _named(self, n_words, finds) -> dict[str, list[tuple[int, int]]]:
+        """Word spans by license, without finds whose words a better fitting notice of another license explains."""
+        spans: dict[str, list[tuple[int, int]]] = {}
+        taken = np.full(n_words, -1)
+        for in_order, _, at, i in sorted(finds.values(), key=lambda f: (f[0], f[1], len(f[2]), -f[3]), reverse=True):
+            own = np.unique(at[:, None] + np.arange(SHINGLE_WORDS))
+            name = self.names.index(self.names[i])
+            explained = (taken[own] >= 0) & ~(in_order & (taken[own] == name))
+            if explained.mean() < LEAST_CONTAINMENT:
+                taken[own[taken[own] < 0]] = name
+                spans.setdefault(self.names[i], []).append((int(own[0]), int(own[-1]) + 1))
+        return spans
 
     @staticmethod
     def _merged(text, spans):
@@ -148,8 +181,8 @@ def _word_places(text: str) -> list[tuple[int, int]]:
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices=NOTICES) -> DataFrame:
     """``doc_id`` and ``licenses`` (array of name, start and end) of every row.
 
-    Overlapping finds of one license are one; those of different licenses stay
-    apart.  Positions count code points, ``end`` is exclusive, and case and
+    Overlapping finds of one license are one; words that fit several licenses
+    count for the closest one.  Positions count code points, ``end`` is exclusive, and case and
     punctuation do not matter.  NULL and empty texts have none.
     """
     texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))

@@ -33,6 +33,29 @@ def test_changed_notices():
     assert [[n for n, _, _ in x] for x in known.search(texts)] == [["MIT"], [], []]
 
 
+def test_related_licenses_keep_their_names():
+    header = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    cases = {"GPL-2.0": ("program", ";", "General Public License", ";", "2"),
+             "GPL-3.0": ("program", ":", "General Public License", ",", "3"),
+             "LGPL-2.1": ("library", ";", "Lesser General Public License", ";", "2.1"),
+             "LGPL-3.0": ("program", ":", "Lesser General Public License", ",", "3"),
+             "AGPL-3.0": ("program", ":", "Affero General Public License", ",", "3")}
+    known = Notices(NOTICES)
+    headers = {name: header.format(*parts) for name, parts in cases.items()}
+    for name, text in headers.items():
+        assert known.search([f"alpha {text} beta"]) == [[(name, 6, 5 + len(text))]]
+        for other, second in headers.items():
+            assert [n for n, _, _ in known.search([f"{text} alpha\n{second}"])[0]] == [name, other]
+    assert [n for n, _, _ in known.search(["It is licensed under the GNU General Public License, version 2."])[0]] == ["GPL-2.0"]
+
+
+def test_rearranged_notice():
+    words = next(t for n, t in NOTICES if t.startswith("Permission")).split()
+    text = " ".join(words[30:] + words[:30])
+    assert [n for n, _, _ in Notices(NOTICES).search([text])[0]] == ["MIT"]
+
+
 def test_rows(spark):
     text = "İé. Released under the MIT license"
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, text, 1), (3, text, 1), (None, "Released under the", 1),
