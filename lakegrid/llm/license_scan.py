@@ -6,7 +6,8 @@ every text, so any run as long as a notice lies whole in some window.  A window
 and a notice share a band if their smallest shingle hashes agree; each group
 has so many bands that a window holding ``LEAST_CONTAINMENT`` of a notice is
 missed with a chance of at most ``MISS_CHANCE``.  The shingles of a retrieved
-window are then compared with the notice's exactly.
+window are then compared with the notice's exactly.  A notice shorter than a
+shingle is one shingle of its own width and found by that alone.
 
 Related licenses share most of their words.  Where notices of several fit the
 same words, the one with the most shingles found less those missing names them.
@@ -33,12 +34,12 @@ BLOCK_CHARS = 1 << 20
 END_BITS = 0xFFF
 
 
-def shingle_hashes(words: list[str]) -> np.ndarray:
-    """A 64-bit hash for each run of ``SHINGLE_WORDS`` words; comparable within one process only."""
+def shingle_hashes(words: list[str], width: int = SHINGLE_WORDS) -> np.ndarray:
+    """A 64-bit hash for each run of ``width`` words; comparable within one process only."""
     h = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    n = max(0, len(h) - SHINGLE_WORDS + 1)
+    n = max(0, len(h) - width + 1)
     total = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(width):
         total = (total ^ h[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total
@@ -58,17 +59,20 @@ class Notices:
 
     def __init__(self, notices):
         self.names = [name for name, _ in notices]
-        self.shingles, self.places, groups = [], [], {}
+        self.shingles, self.places, self.widths, groups = [], [], [], {}
         for i, (name, text) in enumerate(notices):
-            hashes = shingle_hashes(WORD.findall(text.lower()))
-            if not len(hashes):
-                raise ValueError(f"the notice for {name} has fewer than {SHINGLE_WORDS} words")
+            words = WORD.findall(text.lower())
+            if not words:
+                raise ValueError(f"the notice for {name} has no words")
+            self.widths.append(min(SHINGLE_WORDS, len(words)))
+            hashes = shingle_hashes(words, self.widths[-1])
             shingles, first, times = np.unique(hashes, return_index=True, return_counts=True)
             self.shingles.append(shingles)
             self.places.append(np.where(times == 1, first, -1))
             # Windows advance by ``step`` shingles and are three steps long; step 0 stands for single shingles.
             step = 1 << (len(shingles) - 1).bit_length() >> 1 if len(shingles) > 1 else 0
-            groups.setdefault(step, []).append(i)
+            if len(words) >= SHINGLE_WORDS:
+                groups.setdefault(step, []).append(i)
         most = max(map(bands_needed, groups), default=0)
         self.factors = np.random.default_rng(1).integers(0, 1 << 63, most, np.uint64) * np.uint64(2) + np.uint64(1)
         self.groups = []
@@ -78,6 +82,8 @@ class Notices:
             ends = np.zeros((len(lows), END_BITS + 1), bool)
             ends[np.arange(len(lows))[:, None], lows & np.uint64(END_BITS)] = True
             self.groups.append((step, np.array(members), lows, ends))
+        self.short = {w: {int(self.shingles[i][0]): i for i, own in enumerate(self.widths) if own == w}
+                      for w in set(self.widths) - {SHINGLE_WORDS}}
 
     def windows(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """(notice, first shingle, end) of every window that shares a band with a notice."""
@@ -107,8 +113,16 @@ class Notices:
         """(name, start, end) of the notices in each text, in code points and in order."""
         words = [WORD.findall(t.lower()) for t in texts]
         ends = np.cumsum([len(w) for w in words])
-        hashes = shingle_hashes([w for own in words for w in own])
+        joined = [w for own in words for w in own]
+        hashes = shingle_hashes(joined)
         finds: list[dict] = [{} for _ in texts]
+        for width, known in self.short.items():
+            own = shingle_hashes(joined, width)
+            for at in np.flatnonzero(np.isin(own, np.array(list(known), np.uint64))).tolist():
+                t = int(np.searchsorted(ends, at, "right"))
+                if at + width <= ends[t]:
+                    i, start = known[int(own[at])], at - (int(ends[t]) - len(words[t]))
+                    finds[t][i, start, start] = (True, 1, np.array([start]), i)
         for i, a, b in self.windows(hashes) if len(hashes) else ():
             known = self.shingles[i]
             which = np.minimum(np.searchsorted(known, hashes[a:b]), len(known) - 1)
@@ -146,8 +160,8 @@ class Notices:
         """Word spans by license, without finds whose words a better fitting notice of another license explains."""
         spans: dict[str, list[tuple[int, int]]] = {}
         taken = np.full(n_words, -1)
-        for in_order, _, at, i in sorted(finds.values(), key=lambda f: (f[0], f[1], len(f[2]), -f[3]), reverse=True):
-            own = np.unique(at[:, None] + np.arange(SHINGLE_WORDS))
+        for in_order, _, at, i in sorted(finds.values(), key=lambda f: (f[0], f[1], self.widths[f[3]], -f[3]), reverse=True):
+            own = np.unique(at[:, None] + np.arange(self.widths[i]))
             name = self.names.index(self.names[i])
             explained = (taken[own] >= 0) & ~(in_order & (taken[own] == name))
             if explained.mean() < LEAST_CONTAINMENT:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from lakegrid.llm.license_notices import TEXTS
 from lakegrid.llm.license_scan import NOTICES, Notices, bands_needed, find_licenses
 
 FILLER = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
@@ -50,6 +51,36 @@ def test_related_licenses_keep_their_names():
     assert [n for n, _, _ in known.search(["It is licensed under the GNU General Public License, version 2."])[0]] == ["GPL-2.0"]
 
 
+def test_common_licenses_are_known():
+    cases = {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was "
+                   "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "CC-BY-SA-4.0": "It is under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-ND-3.0": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+        "EPL-2.0": "This program is made available under the terms of the Eclipse Public License 2.0 which is available here",
+        "Unlicense": "Released under the Unlicense.",
+        "MIT-0": "// SPDX-License-Identifier: MIT-0",
+        "LGPL-2.1": "# SPDX-License-Identifier: LGPL-2.1-or-later",
+        "LicenseRef-All-Rights-Reserved": "(c) 2020 Alpha. All rights reserved.",
+    }
+    assert [[n for n, _, _ in x] for x in Notices(NOTICES).search(list(cases.values()))] == [[name] for name in cases]
+
+
+def test_license_texts_have_one_name():
+    known = Notices(NOTICES)
+    for name, text in TEXTS:
+        assert {n for n, _, _ in known.search([text])[0]} == {name}
+    names = dict(TEXTS)
+    changed = names["BSD-3-Clause"].replace("the copyright holder nor", "Alpha Beta Inc. nor")
+    assert {n for n, _, _ in known.search([changed])[0]} == {"BSD-3-Clause"}
+
+
+def test_short_notices_match_whole():
+    known = Notices([("A", "all rights reserved"), ("B", "Beta")])
+    assert known.search(["All rights", "reserved. ALL RIGHTS RESERVED!", "rights reserved", "beta", ""]) == [
+        [], [("A", 10, 29)], [], [("B", 0, 4)], []]
+
+
 def test_rearranged_notice():
     words = next(t for n, t in NOTICES if t.startswith("Permission")).split()
     text = " ".join(words[30:] + words[:30])
