@@ -14,8 +14,7 @@ keeps, for each key, the row of the highest batch.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +49,14 @@ def run_available(stream: DataFrame, handle, checkpoint_dir: str, interval: str
 
 
 def has_rows(spark: SparkSession, result_dir: str) -> bool:
-    path = result_dir[len("file:"):] if result_dir.startswith("file:") else result_dir
-    if "://" in path:
-        try:
-            spark.read.parquet(result_dir).limit(1).collect()
-            return True
-        except Exception:
+    """Whether any batch is stored.  Only a missing folder or one without data files counts as none; faults are raised."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    try:
+        return not files.load(result_dir).select("path").isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
             return False
-    return os.path.isdir(path) and any(n.startswith(f"{BATCH_COL}=") for n in os.listdir(path))
+        raise
 
 
 def read_result(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegrid.plans import catalog, conversion, publish, raster
 from lakegrid.streaming import jobs as S
+from lakegrid.streaming.incremental import read_result, write_batch
 
 TABLES = ("raster_bands", "raster_tiles", "parquet_footers", "vector_features", "admin_units")
 
@@ -103,3 +104,14 @@ def test_running_stream_picks_up_new_files(spark, lake, tmp_path):
     rep = publish.publish_report(spark, root).select(
         "id", "n_files", "completed", F.size("failed").cast("long").alias("failed_count"), "time")
     assert _rows(S.stored_upload_report(spark, state["uploads"]), rep.columns) == _rows(rep, rep.columns)
+
+
+def test_only_a_missing_result_counts_as_empty(spark, tmp_path):
+    missing = f"file://{tmp_path}/result"
+    assert read_result(spark, missing, "id int").count() == 0
+    (tmp_path / "result" / "batch=0" / "_temporary").mkdir(parents=True)  # what an interrupted write leaves behind
+    assert read_result(spark, missing, "id int").count() == 0
+    write_batch(spark.createDataFrame([(7,)], "id int"), missing, 0)
+    assert [tuple(r) for r in read_result(spark, missing, "id int").collect()] == [(7, 0)]
+    with pytest.raises(Exception, match="nostore"):  # a store that cannot be read
+        read_result(spark, "nostore://bucket/result", "id int")
