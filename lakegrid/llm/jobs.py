@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegrid.llm import (
-    decontamination, exact_dedup, language, license_scan, packing, quality, secret_scan, simhash, token_counts, warc,
+    alignment, decontamination, exact_dedup, language, license_scan, packing, quality, secret_scan, simhash, token_counts,
+    url_filter, warc,
 )
 from lakegrid.session import cut_lineage, scratch_dir
 from lakegrid.sources.tables import read_table
@@ -16,7 +17,11 @@ from lakegrid.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTED_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
+# Sites of interest: organisations, but not their Spanish pages and first English ones, and French pages of companies.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 GOOD_SCORE = 0.3
 
 
@@ -100,3 +105,21 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document: its SimHash fingerprint and the component of near copies it belongs to."""
     found = simhash.near_copies(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: how its tokens in two vocabularies lie over each other, and how common their links are."""
+    pieces = tokenizer_file(COUNTED_MODEL)
+    found = alignment.align(read_table(spark, root, "documents"), tokenizer_file(BYTE_LEVEL_VOCABULARY), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    folder = scratch_dir(spark, "token-alignment")
+    found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest.alias("groups_sha256"),
+                 "links").write.parquet(folder)
+    return alignment.weigh_links(spark.read.parquet(folder), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """For every page: the host and path of its URL, and the rule that allows or blocks it."""
+    found = url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("row.page_id", "host", "path", "rule", "verdict")
