@@ -4,8 +4,8 @@ A text becomes a vector of TF-IDF weights over hashed trigrams of its UTF-8
 bytes, in lower case and with everything but letters as one space.  Document
 frequencies come from all learnable documents; the centroids of a language are
 the clusters (spherical k-means) of a bounded sample of its documents.  The
-closest centroid by cosine names the language, and a text far from every
-centroid is marked as rejected.
+closest centroid by cosine names the language.  A text that lies farther from
+it than nearly all of the language's own documents is rejected.
 """
 
 from __future__ import annotations
@@ -19,8 +19,12 @@ BUCKETS = 1 << 12
 CENTROIDS = 4
 # Documents of each language that are clustered, about.
 SAMPLE_ROWS = 2000
-# A text with a smaller cosine to every centroid belongs to no learned language.
-LEAST_COSINE = 0.02
+# A cluster of fewer of them is an outlier, which stands for no language.
+LEAST_SHARE = 0.05
+# The share of a language's own documents that lie beyond its limit, and the range of cosines that a limit may take:
+# few documents tell little about the rarest ones.
+BEYOND_LIMIT = 0.0025
+LIMITS = (0.15, 0.2)
 UNKNOWN = "und"
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 1 << 22
@@ -57,7 +61,8 @@ def cluster(vectors: np.ndarray, k: int = CENTROIDS, rounds: int = 10) -> np.nda
         nearest = (vectors @ centres.T).argmax(1)
         centres = unit_rows(np.stack([vectors[nearest == i].mean(0) if (nearest == i).any() else centres[i]
                                       for i in range(len(centres))]))
-    return centres
+    members = np.bincount((vectors @ centres.T).argmax(1), minlength=len(centres))
+    return centres[members >= min(members.max(), max(2, LEAST_SHARE * len(vectors)))]
 
 
 def _blocks(batch):
@@ -65,8 +70,8 @@ def _blocks(batch):
         yield batch.slice(at, BLOCK_TEXTS)
 
 
-def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[np.ndarray, list[str], np.ndarray]:
-    """(IDF weights, the language of each centroid, centroids), learned from rows with a language and a letter."""
+def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """(IDF weights, the language of each centroid, centroids, the least cosine to each), learned from rows with a language and a letter."""
     known = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.col("text").cast("binary").alias("text"))
 
@@ -87,12 +92,15 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tupl
     sample = known.sampleBy("lang", {lang: min(1.0, SAMPLE_ROWS / n) for lang, n in sizes.items()}, seed=1)
 
     def centres(group):
-        found = cluster(np.vstack([weigh(p.column("text").to_pylist(), idf) for p in _blocks(group)]))
-        return pa.table({"lang": [group.column("lang")[0].as_py()] * len(found), "centre": found.tolist()},
-                        schema=pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32()))]))
+        vectors = np.vstack([weigh(p.column("text").to_pylist(), idf) for p in _blocks(group)])
+        found = cluster(vectors)
+        limit = float(np.clip(np.quantile((vectors @ found.T).max(1), BEYOND_LIMIT), *LIMITS))
+        return pa.table({"lang": [group.column("lang")[0].as_py()] * len(found), "centre": found.tolist(), "limit": [limit] * len(found)},
+                        schema=pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("limit", pa.float64())]))
 
-    rows = sorted(sample.groupBy("lang").applyInArrow(centres, "lang string, centre array<float>").collect())
-    return idf, [r.lang for r in rows], np.array([r.centre for r in rows], np.float32).reshape(-1, BUCKETS)
+    rows = sorted(sample.groupBy("lang").applyInArrow(centres, "lang string, centre array<float>, limit double").collect())
+    return (idf, [r.lang for r in rows], np.array([r.centre for r in rows], np.float32).reshape(-1, BUCKETS),
+            np.array([r.limit for r in rows], float))
 
 
 def identify(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,27 +108,28 @@ def identify(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "te
 
     A text that is NULL or has no letter is ``und`` with score 0 and rejected, as
     is every text if the model has no language.  Texts far from all centroids
-    still get the closest language, but are rejected.
+    still get the closest language, but are rejected.  Of equally close languages,
+    the first by name is taken.  Repeated rows stay repeated.
     """
-    idf, langs, centroids = model
-    shared = docs.sparkSession.sparkContext.broadcast((idf, langs, centroids))  # CENTROIDS vectors per language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # CENTROIDS vectors per language
     legible = F.coalesce(docs[text_col].rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                        F.when(legible, docs[text_col].cast("binary")).alias("text"))
     schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
 
     def run(batches):
-        idf, langs, centroids = shared.value
+        idf, langs, centroids, limits = shared.value
         for batch in batches:
             for part in _blocks(batch):
                 texts = part.column("text").to_pylist()
                 cosine = weigh([t or b"" for t in texts], idf) @ centroids.T if langs else np.zeros((len(texts), 1))
                 score = np.clip(cosine.max(1), 0, 1).astype(float)
                 score[[t is None for t in texts]] = 0
+                rejected = (score == 0) | (score < (limits[cosine.argmax(1)] if langs else 1))
                 lang = [UNKNOWN if t is None or not langs else langs[i]
                         for t, i in zip(texts, cosine.argmax(1).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(lang, pa.string()), pa.array(score), pa.array(score < LEAST_COSINE)],
+                    [part.column("row"), pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                     names=["row", "lang_pred", "score", "rejected"])
 
     return rows.mapInArrow(run, schema.schema)

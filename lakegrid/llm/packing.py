@@ -43,8 +43,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,!?")
-        if stem != word and stem.isalpha():
-            return self[stem] + self[word[len(stem):]]  # letters and signs never share a token
+        if stem != word and stem.isascii() and stem.isalpha():  # other letters can end in a mark once in lower case
+            return self[stem] + self[word[len(stem):]]  # these letters and signs never share a token
         if word.isascii() and word.isalpha() and not word.islower():
             return self[word.lower()]
         if word.isascii() and word.isalpha():  # what normalising and splitting leave as it is

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,3 +43,19 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     row = language.identify(docs, language.fit(docs)).first()
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0.0, True)
+
+
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_a_language_that_was_not_learned_is_rejected(spark, sf01, unknown):
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).filter("lang is not null").select("doc_id", "text", "lang")
+    got = language.identify(docs, fit_languages(docs.filter(F.col("lang") != unknown))).filter("lang_pred <> 'und'").groupBy(
+        (F.col("row.lang") == unknown).alias("other")).agg(F.avg(F.col("rejected").cast("int")).alias("share"))
+    shares = {r.other: r.share for r in got.collect()}
+    assert shares[True] >= 0.95
+    assert shares[False] <= 0.01
+
+
+def test_random_letters_are_rejected(spark, model):
+    rnd = random.Random(1)
+    docs = spark.createDataFrame([("".join(rnd.choices("qxzjkvwy ", k=300)),) for _ in range(50)], "text string")
+    assert language.identify(docs, model).filter("not rejected").count() == 0
