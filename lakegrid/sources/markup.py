@@ -21,7 +21,8 @@ from lakegrid.sources.files import _fs_and_path
 RANGE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
 OPENING = re.compile(rb"<(?:\w+:)?(Placemark|wpt|trk|rte)(?:\s[^<>]*)?/?>")
-LONGEST_TAG = 4096
+# A file's closing tag is looked for in so many last bytes.
+LAST_BYTES = 4096
 ENTRY = "uri string, fid long, fields map<string,string>, geometry binary, error string"
 
 
@@ -73,13 +74,13 @@ def parse_entry(text: bytes):
 def entries_between(file, start: int, end: int):
     """(first byte, text) of the entries that start in a range of an open file; the text is None if an entry never ends."""
     file.seek(start)
-    buffer, at = b"", start  # ``at`` is the place of the buffer's first byte
+    buffer, at, place = b"", start, 0  # ``at`` is the file's place of the buffer's first byte, ``place`` the search's in the buffer
     while True:
-        opening = OPENING.search(buffer)
+        opening = OPENING.search(buffer, place)
         if opening is None:
-            keep = max(0, len(buffer) - LONGEST_TAG)
-            buffer, at = buffer[keep:], at + keep
-            more = file.read(READ_BYTES) if at < end else b""
+            keep = max(place, buffer.rfind(b"<") % (len(buffer) + 1))  # a tag may go on in what is read next
+            buffer, at, place = buffer[keep:], at + keep, 0
+            more = file.read(max(READ_BYTES, len(buffer))) if at < end else b""
             if not more:
                 return
             buffer += more
@@ -94,10 +95,10 @@ def entries_between(file, start: int, end: int):
             if not more:
                 yield first, None
                 return
-            tail = max(tail, len(buffer) - LONGEST_TAG)
+            tail = max(tail, buffer.rfind(b"<"))
             buffer += more
         yield first, buffer[opening.start():found.end()]
-        buffer, at = buffer[found.end():], at + found.end()
+        place = found.end()
 
 
 def read_markup(uris: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -132,7 +133,7 @@ def read_markup(uris: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
                                 yield pd.DataFrame(rows, columns=columns)
                                 rows = []
                         if r.end == r.size:
-                            file.seek(max(0, r.size - LONGEST_TAG))
+                            file.seek(max(0, r.size - LAST_BYTES))
                             if not re.search(rb"</(\w+:)?(kml|gpx)\s*>", file.read()):
                                 rows.append((r.uri, r.size, None, None, "the file is cut off"))
                 except Exception as exc:  # an unreadable file is a row with its error

@@ -54,3 +54,11 @@ def test_features_fields_and_damaged_files(spark, tmp_path):
     assert {r.src.rpartition("/")[2] for r in written.collect() if r.written} == {"a.kml", "b.gpx", "cut.kml", "bad.gpx"}
     back = spark.read.parquet(str(tmp_path / "out" / "a.kml.parquet"))
     assert {r.name for r in back.collect()} == {"Café <1>", None, "nowhere"}
+
+
+def test_a_long_tag_across_reads_is_kept(monkeypatch):
+    import io
+    from lakegrid.sources import markup
+    monkeypatch.setattr(markup, "READ_BYTES", 100)
+    text = b"<kml>" + b" " * 90 + b'<Placemark id="' + b"x" * 9000 + b'"><name>a</name></Placemark><Placemark><name>b</name></Placemark></kml>'
+    assert [t[-25:] for _, t in markup.entries_between(io.BytesIO(text), 0, len(text))] == [b"<name>a</name></Placemark>"[-25:], b"<name>b</name></Placemark>"[-25:]]
