@@ -13,9 +13,10 @@ import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 POINT_TYPE = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
@@ -181,11 +182,10 @@ def oriented_rings(polygons: Column) -> Column:
     return F.flatten(F.transform(polygons, lambda rings: F.transform(rings, lambda r, i: orient(r, i))))
 
 
-@pandas_udf(BinaryType())
-def wkb_from_polygons(polygons: pd.Series) -> pd.Series:
+@arrow_udf(BinaryType())
+def wkb_from_polygons(polygons: pa.Array) -> pa.Array:
     """WKB of an array of polygons, each an array of rings (exterior first)."""
-    return polygons.map(lambda ps: None if ps is None else encode_multipolygon(
-        [[list(r) for r in p] for p in ps]))
+    return pa.array([None if p is None else encode_multipolygon(p) for p in polygons.to_pylist()], pa.binary())
 
 
 def ring_edges(rings: Column) -> Column:

@@ -1,20 +1,26 @@
 """Topology-keeping polygon simplification by weighted effective area.
 
-Vertices are rows.  A vertex's effective area is the area of the triangle
-it forms with its ring neighbours, weighted by the vertex angle (sharp
-spikes weigh less, wide corners more).  Vertices where boundaries meet
-(more than two distinct neighbours over all rings) are always kept.  For a
-share ``pct`` of vertices to keep, one global cut on the weights (an
-approximate percentile, a single distributed aggregation) decides every
-other vertex.  A vertex on a shared edge has the same neighbours, hence the
-same weight and the same decision, in both rings that hold it, so shared
-edges stay identical and no gap opens.  Rings that would fall below three
-vertices keep their heaviest ones, and that choice is applied to every ring
-holding those vertices.
+Vertices where boundaries meet (more than two distinct neighbours over all rings)
+are always kept and cut the rings into arcs.  Along an arc, the vertex whose triangle with
+its neighbours is smallest goes first, and its neighbours are scored anew before
+the next one goes, so a smooth outline thins out evenly instead of losing all
+its vertices at once.  Triangles are weighted by the vertex angle (sharp spikes weigh
+less, wide corners more).  What a vertex scored when it went is its weight, and
+for a share ``pct`` of vertices to keep, one global cut on the weights (an
+approximate percentile, a single distributed aggregation) decides every vertex.
+
+An arc between two areas is thinned out in the same direction in both rings that hold it,
+hence with the same weights and decisions, so shared edges stay identical and no gap
+opens.  Rings that would fall below three vertices keep their heaviest
+ones, and that choice is applied to every ring holding those vertices.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,18 +48,77 @@ def ring_vertices(units: DataFrame) -> DataFrame:
                     F.element_at("pts", next_i)["x"].alias("nx"), F.element_at("pts", next_i)["y"].alias("ny"))
 
 
+def triangle_weight(a, b, c) -> float:
+    """Area of the triangle a, b, c, less for a sharp angle at b."""
+    ax, ay, cx, cy = a[0] - b[0], a[1] - b[1], c[0] - b[0], c[1] - b[1]
+    lengths = float(np.hypot(ax, ay) * np.hypot(cx, cy))
+    return abs(ax * cy - ay * cx) / 2 * (1 - ANGLE_WEIGHT * ((ax * cx + ay * cy) / lengths if lengths else 1))
+
+
+def arc_weights(points: list[tuple[float, float]], closed: bool) -> list[float]:
+    """What each vertex of an arc weighs when it is removed, lightest first; later ones weigh more.
+
+    The ends of an open arc and the last three vertices of a closed one are never removed and weigh infinitely much.
+    """
+    n = len(points)
+    before, after = [i - 1 for i in range(n)], [(i + 1) % n for i in range(n)]
+    before[0] = n - 1
+    score = lambda i: triangle_weight(points[before[i]], points[i], points[after[i]])
+    weights, current = [float("inf")] * n, {i: score(i) for i in (range(n) if closed else range(1, n - 1))}
+    queue, last = [(w, i) for i, w in current.items()], 0.0
+    heapq.heapify(queue)
+    while len(current) > (MIN_RING_VERTICES if closed else 0):
+        weight, i = heapq.heappop(queue)
+        if current.get(i) != weight:
+            continue  # scored anew since
+        del current[i]
+        last = weights[i] = weight if weight > last else float(np.nextafter(last, np.inf)) if last else 0.0
+        before[after[i]], after[before[i]] = before[i], after[i]
+        for j in (before[i], after[i]):
+            if j in current:
+                current[j] = score(j)
+                heapq.heappush(queue, (current[j], j))
+    return weights
+
+
+def ring_weights(points: list[tuple[float, float]], junctions: list[int]) -> list[float]:
+    """The weight of every vertex of a ring (without its closing one) that is cut at ``junctions``."""
+    n = len(points)
+    if not junctions:  # from the first vertex by coordinates towards the smaller neighbour, as in any other ring that has them
+        start = min(range(n), key=points.__getitem__)
+        step = 1 if points[(start + 1) % n] < points[start - 1] else -1
+        places = [(start + step * k) % n for k in range(n)]
+        found = arc_weights([points[i] for i in places], True)
+        return [w for _, w in sorted(zip(places, found, strict=True))]
+    weights = [float("inf")] * n
+    for a, b in zip(junctions, [*junctions[1:], junctions[0] + n], strict=True):
+        places = [i % n for i in range(a, b + 1)]
+        arc = [points[i] for i in places]
+        if arc[::-1] < arc:
+            places, arc = places[::-1], arc[::-1]
+        for i, w in list(zip(places, arc_weights(arc, False), strict=True))[1:-1]:
+            weights[i] = w
+    return weights
+
+
 def vertex_weights(v: DataFrame) -> DataFrame:
-    ax, ay = F.col("px") - F.col("x"), F.col("py") - F.col("y")
-    bx, by = F.col("nx") - F.col("x"), F.col("ny") - F.col("y")
-    area = F.abs(ax * by - ay * bx) / 2
-    la, lb = F.sqrt(ax * ax + ay * ay), F.sqrt(bx * bx + by * by)
-    cos = F.when((la > 0) & (lb > 0), (ax * bx + ay * by) / (la * lb)).otherwise(F.lit(1.0))
-    w = v.withColumn("weight", area * (F.lit(1.0) - F.lit(ANGLE_WEIGHT) * cos))
+    """The vertices with ``weight`` and whether they are a ``junction``; each ring is scored as one row."""
     nbrs = v.select("x", "y", F.explode(F.array(F.struct(F.col("px").alias("a"), F.col("py").alias("b")),
                                                 F.struct(F.col("nx").alias("a"), F.col("ny").alias("b")))).alias("nb"))
     junctions = nbrs.groupBy("x", "y").agg(F.countDistinct("nb").alias("deg")).filter(F.col("deg") > 2).select(
         "x", "y", F.lit(True).alias("junction"))
-    return w.join(junctions, ["x", "y"], "left").withColumn("junction", F.coalesce("junction", F.lit(False)))
+    flagged = v.select("unit_code", "poly", "ring", "i", "n", "x", "y").join(junctions, ["x", "y"], "left")
+    rings = flagged.groupBy("unit_code", "poly", "ring", "n").agg(F.array_sort(F.collect_list(
+        F.struct("i", "x", "y", F.coalesce("junction", F.lit(False)).alias("junction")))).alias("vertices"))
+
+    @F.pandas_udf("array<double>")
+    def weigh(vertices: pd.Series) -> pd.Series:
+        return pd.Series([ring_weights([(p["x"], p["y"]) for p in ring], [k for k, p in enumerate(ring) if p["junction"]])
+                          for ring in vertices])
+
+    weighed = rings.withColumn("weights", weigh("vertices"))
+    return weighed.select("unit_code", "poly", "ring", "n", F.explode(F.arrays_zip("vertices", "weights")).alias("z")).select(
+        "unit_code", "poly", "ring", "n", "z.vertices.*", F.col("z.weights").alias("weight"))
 
 
 def simplify(units: DataFrame, shares) -> DataFrame:
@@ -67,7 +132,7 @@ def simplify(units: DataFrame, shares) -> DataFrame:
     w = vertex_weights(ring_vertices(units))
     qs = [max(0.0, min(1.0, 1.0 - p / 100.0)) for p in shares]
     # One aggregation gives the cuts of every share, used as a scalar subquery.
-    cuts = w.filter(~F.col("junction")).agg(
+    cuts = w.filter(F.col("weight") < float("inf")).agg(
         F.percentile_approx("weight", F.array(*[F.lit(q) for q in qs]), 10000).alias("c")).scalar()
     w = w.select("*", F.posexplode(F.array(*[F.lit(p) for p in shares])).alias("k", "pct")).withColumn(
         "cut", F.coalesce(F.element_at(cuts, F.col("k") + 1), F.lit(float("inf"))))
