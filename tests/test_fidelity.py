@@ -37,14 +37,22 @@ def test_large_files_keep_every_feature(spark, tmp_path):
     assert sorted(table["fid"].to_pylist()) == table["n"].to_pylist() == list(range(24_990))
     geo = {}
     for x in "abc":
-        part = next((tmp_path / f"{x}.parquet").glob("*.parquet"))
-        geo[x] = json.loads(pq.read_metadata(part).metadata[b"geo"])["columns"]["geometry"]
+        geo[x] = json.loads(pq.read_metadata(tmp_path / f"{x}.parquet").metadata[b"geo"])["columns"]["geometry"]
     assert geo["a"]["crs"]["id"] == {"authority": "EPSG", "code": 32637}
     assert "crs" not in geo["b"]
     assert geo["c"]["crs"] is None
     assert geo["a"]["bbox"] == [1, 2, 1, 2]
     assert not list(tmp_path.glob("*.partial"))
 
+    # Many parts make one file, which replaces the earlier one only on request.
+    fewer = rows.filter("id % 2 = 0").withColumn("crs", crs)
+    for overwrite, left in ((False, 24_990), (True, 12_495)):
+        assert all(r.written for r in write_geoparquet(fewer, targets, rows_per_part=5000, overwrite=overwrite).collect())
+        assert pq.read_metadata(tmp_path / "a.parquet").num_rows == left
+    assert json.loads(pq.read_metadata(tmp_path / "a.parquet").metadata[b"geo"])["columns"]["geometry"] == geo["a"]
+    assert sorted(pq.read_table(tmp_path / "a.parquet")["fid"].to_pylist()) == list(range(0, 24_990, 2))
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a.parquet", "b.parquet", "c.parquet"]
+
 
 @pytest.mark.parametrize(("dtype", "values"), [("Byte", [0, 255, 300, -9999]), ("Int16", [-32768, 5, 7, 32768]), ("UInt16", [1, 2, 3, 65535])])
 def test_cog_keeps_cells_nodata_and_crs(spark, tmp_path, dtype, values):
