@@ -17,6 +17,7 @@ LAKE_TABLES = (
     "climate_monthly",
     "vegetation_curves",
     "national_values",
+    "watersheds",
 )
 
 
