@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lakegrid.functions.geometry import WKB_POLYGON, wkb_parts
+from lakegrid.functions.cells import is_valid
+from lakegrid.functions.geometry import WKB_POLYGON, wkb_area, wkb_parts
 from lakegrid.operators.zonal import EXPOSURE_STACK, STACK_BANDS, _layer_tiles
 
 # Smaller shares count as none.
@@ -130,6 +131,21 @@ def covered_sums(tile: pa.Array, shares: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([(c, pa.float64()) for c in SUMS.names]))
 
 
+def covered_totals(tiles: DataFrame, layer: list[str], shares: DataFrame, key: str, block: tuple[int, int]) -> DataFrame:
+    """Totals of :func:`covered_sums` for every zone and ``layer``, from tiles whose invalid ``cells`` are NULL.
+
+    Tiles may have any layout; each meets the blocks that it reaches into.
+    """
+    across, along = block
+    reached = lambda start, size, step: F.explode(F.sequence(F.floor(F.col(start) / step), F.floor((F.col(start) + F.col(size) - 1) / step)))
+    placed = tiles.withColumn("bx", reached("x0", "width", across)).withColumn("by", reached("y0", "height", along))
+    tile = F.struct((F.col("x0") - F.col("bx") * across).alias("x0"), (F.col("y0") - F.col("by") * along).alias("y0"), "width", "height",
+                    F.lit(across).alias("across"), F.lit(along).alias("along"), "cells")
+    met = placed.select("bx", "by", *layer, tile.alias("tile")).join(shares, ["bx", "by"])
+    return met.select(key, *layer, covered_sums("tile", "shares").alias("s")).groupBy(key, *layer).agg(
+        F.sum("s.cells").alias("cells"), F.sum("s.sum").alias("sum"), F.min("s.min").alias("min"), F.max("s.max").alias("max"))
+
+
 def zonal_stats_of_polygons(zones: DataFrame, tiles: DataFrame, bands: DataFrame, key: str, stack: str = EXPOSURE_STACK,
                             stack_bands=STACK_BANDS) -> DataFrame:
     """Statistics of a raster's valid cells in every polygon, each cell weighed by the share that the polygon covers.
@@ -143,14 +159,25 @@ def zonal_stats_of_polygons(zones: DataFrame, tiles: DataFrame, bands: DataFrame
         "width", "height", "transform", "block_width", "block_height").first()
     across, along = head.block_width, head.block_height
     shares = zone_shares(zones, key, list(head.transform), head.width, head.height, (across, along))
-    reached = lambda start, size, step: F.explode(F.sequence(F.floor(start / step), F.floor((start + size - 1) / step)))
-    placed = _layer_tiles(tiles, bands, [(stack, b, str(b)) for b in stack_bands]).withColumn(
-        "bx", reached(F.col("x0"), F.col("width"), across)).withColumn("by", reached(F.col("y0"), F.col("height"), along))
-    tile = F.struct((F.col("x0") - F.col("bx") * across).alias("x0"), (F.col("y0") - F.col("by") * along).alias("y0"), "width", "height",
-                    F.lit(across).alias("across"), F.lit(along).alias("along"), "cells")
-    met = placed.select("bx", "by", F.col("layer").cast("int").alias("band"), tile.alias("tile")).join(shares, ["bx", "by"])
-    found = met.select(key, "band", covered_sums("tile", "shares").alias("s")).groupBy(key, "band").agg(
-        F.sum("s.cells").alias("cells"), F.sum("s.sum").alias("sum"), F.min("s.min").alias("min"), F.max("s.max").alias("max"))
+    layers = _layer_tiles(tiles, bands, [(stack, b, str(b)) for b in stack_bands]).withColumn("band", F.col("layer").cast("int"))
+    found = covered_totals(layers, ["band"], shares, key, (across, along))
     every = zones.drop("geometry").withColumn("band", F.explode(F.array(*map(F.lit, stack_bands))))
     return every.join(found, [key, "band"], "left").select(
         *every.columns, F.coalesce("cells", F.lit(0.0)).alias("cells"), "sum", (F.col("sum") / F.col("cells")).alias("mean"), "min", "max")
+
+
+def zone_series(zones: DataFrame, tiles: DataFrame, key: str, layer: list[str]) -> DataFrame:
+    """The mean of every layer in every polygon, weighed by shares, and how much of the polygon has a value.
+
+    ``tiles`` have their grid's ``transform``, the same in every row; NaN and infinite cells have no value.  Returns
+    ``key``, the ``layer`` columns, ``value`` and ``coverage`` (area with a value over the polygon's area), without rows where nothing has a value.
+    """
+    grid = tiles.agg(F.first("transform").alias("transform"), F.max(F.col("x0") + F.col("width")).alias("width"),
+                     F.max(F.col("y0") + F.col("height")).alias("height"), F.max("width").alias("across"), F.max("height").alias("along")).first()
+    transform, block = list(grid.transform or [0.0, 1.0, 0.0, 0.0, 0.0, -1.0]), (grid.across or 1, grid.along or 1)
+    shares = zone_shares(zones, key, transform, grid.width or 0, grid.height or 0, block)
+    cells = tiles.withColumn("cells", F.transform("cell_values", lambda v: F.when(is_valid(v, F.lit(None).cast("double")), v)))
+    found = covered_totals(cells, layer, shares, key, block).filter("cells > 0")
+    area = F.col("cells") * abs(transform[1] * transform[5]) / F.col("zone_area")
+    return found.join(zones.select(key, wkb_area("geometry").alias("zone_area")), key).select(
+        key, *layer, (F.col("sum") / F.col("cells")).alias("value"), area.alias("coverage"))

@@ -18,6 +18,9 @@ LAKE_TABLES = (
     "vegetation_curves",
     "national_values",
     "watersheds",
+    "crop_tiles",
+    "hazard_tiles",
+    "crop_calendar",
 )
 
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegrid.functions.geometry import wkb_parts
-from lakegrid.operators.coverage import covered_blocks, zonal_stats_of_polygons
+from lakegrid.operators.coverage import covered_blocks, zonal_stats_of_polygons, zone_series
 from lakegrid.operators.zonal import EXPOSURE_STACK
+from lakegrid.plans.climate import zone_hazard_series
 from lakegrid.plans.exposure import watershed_exposure
 from lakegrid.sources.tables import read_table
 
@@ -104,3 +105,29 @@ def test_tiles_of_any_layout_and_odd_zones(spark, sf001):
     for k, (cells, total) in want.items():
         assert got[k][0] == pytest.approx(cells) and (total is None) == (got[k][1] is None) and (total is None or got[k][1] == pytest.approx(total))
     assert want[-1, 1] == want[-2, 2] == (0, None)
+
+
+def test_series_of_zones_with_gaps(spark):
+    """A made-up grid of two tiles a month: one zone half beyond the grid, one over a cell without a value."""
+    square = lambda x0, y0, x1, y1: struct.pack("<BIII10d", 1, 3, 1, 5, x0, y0, x1, y0, x1, y1, x0, y1, x0, y0)
+    zones = spark.createDataFrame([("in", square(0.5, 0, 2, 1)), ("out", square(3, 0, 5, 2)), ("off", square(9, 9, 10, 10))], "zone string, geometry binary")
+    t = [0.0, 1.0, 0.0, 2.0, 0.0, -1.0]  # four columns, two rows
+    rows = [(1, 0, 0, 2, 2, [9.0, 9.0, 1.0, 4.0]), (1, 2, 0, 2, 2, [9.0, 5.0, 9.0, math.inf]), (2, 0, 0, 2, 2, [9.0, 9.0, math.nan, 4.0])]
+    tiles = spark.createDataFrame([(t, *r) for r in rows], "transform array<double>, month int, x0 int, y0 int, width int, height int, cell_values array<double>")
+    got = {(r.zone, r.month): (r.value, r.coverage) for r in zone_series(zones, tiles, "zone", ["month"]).collect()}
+    assert got.keys() == {("in", 1), ("out", 1), ("in", 2)}
+    assert got["in", 1] == pytest.approx((3.0, 1.0))
+    assert got["in", 2] == pytest.approx((4.0, 1 / 1.5))
+    assert got["out", 1] == pytest.approx((5.0, 0.25))
+    assert zone_series(zones, tiles.limit(0), "zone", ["month"]).count() == 0
+
+
+def test_monthly_series_of_units_and_watersheds(spark, sf001):
+    got = zone_hazard_series(spark, sf001)
+    keys = ["zone_type", "zone_id", "scenario", "model", "hazard", "year", "month"]
+    facts = got.agg(F.count("*"), F.countDistinct(*keys), F.min("coverage"), F.max("coverage"), F.countDistinct("zone_type")).first()
+    assert facts[0] == facts[1] > 0 and facts[2] > 0 and facts[3] <= 1 + 1e-9 and facts[4] == 2
+    month = ["scenario", "model", "hazard", "year", "month"]
+    cell = F.explode(F.filter("cell_values", lambda v: ~F.isnan(v) & (F.abs(v) < float("inf"))))
+    bounds = read_table(spark, sf001, "hazard_tiles").select(*month, cell.alias("v")).groupBy(*month).agg(F.min("v").alias("low"), F.max("v").alias("high"))
+    assert got.join(bounds, month).filter("value < low - 1e-9 or value > high + 1e-9").count() == 0
