@@ -1,15 +1,15 @@
 """Benchmark passages inside training documents, found by winnowing.
 
-Each window of ``SPAN`` consecutive words keeps one fingerprint: the smallest
-hash of the ``GRAM``-word grams inside it.  Two equal windows keep the same
-fingerprint, so every shared span of ``SPAN`` words or more is met.  The
-fingerprints of documents and benchmark items are joined, and each hit is
-extended to its whole window, which must equal an item's window (compared by
-128 bits of hash over all its words).
-
-Only built-in expressions run here.  Documents are scanned once: a window
-leaves its row only if its fingerprint is one of the benchmark's, and one more
-row for each document carries its word count.
+Each window of ``SPAN`` consecutive words chooses the smallest hash of the ``GRAM``-word
+grams inside it, and a gram is a fingerprint where that choice changes, so about two
+in seven positions leave a row.  Two equal windows choose the same gram, so every
+shared span of ``SPAN`` words or more is met.  The fingerprints of documents and benchmark
+items are joined, and each hit is extended word by word to both sides, as far as a
+window with that gram can reach.  It counts if it spans a whole window.
+
+Items shorter than a window are compared whole, by 128 bits of hash over all their words.
+
+Only built-in expressions run here.  One more row for each document carries its word count.
 """
 
 from __future__ import annotations
@@ -59,23 +59,67 @@ def _windows(texts: DataFrame, keys: list[str], span: int) -> DataFrame:
         F.xxhash64(*words).alias("whole_a"), F.xxhash64(F.lit(span), *reversed(words)).alias("whole_b"))
 
 
-def _item_windows(items: DataFrame, span: int) -> DataFrame:
-    """Distinct windows of ``span`` words of the benchmark, each with the sorted ids of its items."""
-    return (_windows(items, ["item_id"], span).filter("start > 0")
-            .groupBy("print", "whole_a", "whole_b").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+def _fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """A row for each gram that some window of ``SPAN`` words chooses, and one at ``at`` 0 for the text itself.
 
-
-def _marked(texts: DataFrame, keys: list[str], items: DataFrame, span: int) -> DataFrame:
-    """The windows of ``texts`` that occur in ``items``, and each text's row at ``start`` 0."""
-    known = _item_windows(items, span)
-    prints = known.select("print").distinct().withColumn("met", F.lit(True))
+    ``texts`` has ``keys`` and ``padded``.  ``print`` is the gram's hash, ``at`` its first word, ``near`` the words of
+    all windows that hold it and ``lead`` how many of them come before it; they mean nothing at ``at`` 0.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("padded") - 1 - SPAN, F.lit(0)))
+    hashed = texts.select(*keys, "padded", F.explode(starts).alias("start")).select(
+        *keys, "padded", "start", *[F.xxhash64(F.get("padded", F.col("start") + j)).alias(f"w{j + 1}") for j in range(-1, SPAN)])
+    grams = [f"g{j}" for j in range(SPAN - GRAM + 2)]  # that of the window before, then the window's own
+    hashed = hashed.select(*keys, "padded", "start", *[
+        F.xxhash64(*[F.col(f"w{j + k}") for k in range(GRAM)]).alias(g) for j, g in enumerate(grams)])
+
+    # A window chooses its first smallest gram.  Texts' own rows get keys that meet nothing and spread; as these are not
+    # deterministic for the optimizer, it doesn't copy all hashes into the filter.
     entry = F.col("start") == 0
-    met = (_windows(texts, keys, span)
-           .join(broadcast_if_small(prints, ITEM_BYTES, bounded_by=items), "print", "left").filter(entry | F.col("met")))
-    whole = met.join(broadcast_if_small(known, ITEM_BYTES, bounded_by=items), ["print", "whole_a", "whole_b"], "left")
-    return (whole.filter(entry | F.col("items").isNotNull())
-            .select(*keys, "n_words", "start", F.lit(span).alias("span"),
-                    F.when(~entry, F.col("items")).alias("items")))
+    found = hashed.select(*keys, "padded", "start", *grams, F.least(*grams[:-1]).alias("earlier"),
+                          F.when(entry, F.spark_partition_id().cast("long")).otherwise(F.least(*grams[1:])).alias("print"))
+    changed = (F.col("start") <= 1) | (F.col("earlier") != F.col("print")) | (F.col("g0") == F.col("print"))
+    place = F.coalesce(*[F.when(F.col(g) == F.col("print"), F.lit(j)) for j, g in enumerate(grams[1:])])
+    picked = found.filter(changed).select(*keys, "padded", F.when(entry, 0).otherwise(F.col("start") + place).alias("at"), "print")
+    first = F.greatest(F.col("at") - (SPAN - GRAM), F.lit(0))
+    return picked.select(*keys, (F.size("padded") - 2).cast("long").alias("n_words"), "at", "print", (F.col("at") - first).alias("lead"),
+                         F.when(F.col("at") > 0, F.slice("padded", first + 1, F.col("at") + SPAN - first)).alias("near"))
+
+
+def _extended() -> tuple[Column, Column, Column]:
+    """Whether the grams of a hit are equal, and how many words in a row are equal before and after them."""
+    reach = SPAN - GRAM
+
+    def equal(k):
+        own, other = F.get("near", F.col("lead") + k), F.get("item_near", F.col("item_lead") + k)
+        return F.coalesce((own == other) & (own != ""), F.lit(False))  # the ends of a text are empty strings
+
+    words = F.transform(F.sequence(F.lit(-reach), F.lit(SPAN - 1)), equal)
+    run = lambda flags: F.coalesce(F.nullif(F.array_position(flags, F.lit(False)), F.lit(0)) - 1, F.lit(reach)).cast("int")
+    return (~F.array_contains(F.slice(words, reach + 1, GRAM), False), run(F.reverse(F.slice(words, 1, reach))),
+            run(F.slice(words, SPAN + 1, reach)))
+
+
+def _met_passages(texts: DataFrame, keys: list[str], items: DataFrame) -> DataFrame:
+    """The passages of at least ``SPAN`` words that ``texts`` share with ``items``, and each text's row at ``start`` 0."""
+    known = (_fingerprints(items, ["item_id"]).filter("at > 0")
+             .groupBy("print", F.col("near").alias("item_near"), F.col("lead").alias("item_lead"))
+             .agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+    entry, reach = F.col("at") == 0, SPAN - GRAM
+    same, before, after = _extended()
+    hits = _fingerprints(texts, keys).join(broadcast_if_small(known, ITEM_BYTES, bounded_by=items), "print", "left").filter(
+        entry | (F.col("items").isNotNull() & same & (before + after >= reach)))
+    return hits.select(
+        *keys, "n_words", F.when(entry, 0).otherwise(F.col("at") - before).alias("start"), (before + GRAM + after).alias("span"),
+        F.when(~entry, F.col("items")).alias("items"))
+
+
+def _met_items(texts: DataFrame, keys: list[str], items: DataFrame, span: int) -> DataFrame:
+    """Where ``items`` of ``span`` words occur whole in ``texts``."""
+    known = (_windows(items, ["item_id"], span).filter("start > 0")
+             .groupBy("print", "whole_a", "whole_b").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+    return _windows(texts, keys, span).filter("start > 0").join(
+        broadcast_if_small(known, ITEM_BYTES, bounded_by=items), ["print", "whole_a", "whole_b"]).select(
+        *keys, "n_words", "start", F.lit(span).alias("span"), "items")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,9 +142,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     length = F.least(F.size("padded") - 2, F.lit(SPAN))
     spans = {SPAN} | {r.n for r in items.select(length.alias("n")).distinct().collect()}  # SPAN values at most
     keys = ["doc_id", "text_hash"]
-    found = _marked(texts, keys, items.filter(length == SPAN), SPAN)
+    found = _met_passages(texts, keys, items.filter(length == SPAN))
     for span in sorted(spans - {SPAN}):
-        found = found.unionByName(_marked(texts, keys, items.filter(length == span), span).filter("start > 0"))
+        found = found.unionByName(_met_items(texts, keys, items.filter(length == span), span))
 
     entry = F.col("start") == 0
     hit = F.when(~entry, F.struct("start", (F.col("start") + F.col("span")).alias("end")))

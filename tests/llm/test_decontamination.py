@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from lakegrid.llm import decontamination
 from lakegrid.llm.decontamination import drop_contaminated, find_contamination
 
 
@@ -54,6 +55,22 @@ def test_odd_rows(spark):
     assert run(spark, [], items) == []
 
 
+def test_passages_are_found_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", -1)
+    rnd = random.Random(9)
+    text = lambda n: " ".join(str(rnd.randrange(3)) for _ in range(n))
+    items = [(i, text(n)) for i, n in enumerate([10, 11, 40, 60])]
+    docs = [(i, text(300)) for i in range(30)] + [(50 + i, f"{items[3][1][2 * i:2 * i + 19]}") for i in range(40)]
+    assert run(spark, docs, items) == brute_force(docs, items)
+
+
+def test_few_positions_leave_a_row(spark):
+    rnd = random.Random(3)
+    texts = spark.createDataFrame([(1, " ".join(str(rnd.random()) for _ in range(5000)).replace("0.", "w"))], "doc_id long, text string")
+    rows = decontamination._fingerprints(texts.select("doc_id", decontamination._padded_words(texts["text"]).alias("padded")), ["doc_id"]).count()
+    assert 5000 / 5 < rows < 5000 / 3
+
+
 def test_drop_contaminated_keeps_clean_rows(spark):
     passage = " ".join(f"w{i}" for i in range(12))
     docs = spark.createDataFrame([(1, "clean", 1), (2, "see " + passage, 2), (2, "clean too", 3), (None, passage, 4),
