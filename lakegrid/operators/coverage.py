@@ -13,11 +13,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from lakegrid.functions.cells import is_valid
 from lakegrid.functions.geometry import WKB_POLYGON, wkb_area, wkb_parts
@@ -26,7 +24,6 @@ from lakegrid.operators.zonal import EXPOSURE_STACK, STACK_BANDS, _layer_tiles
 # Smaller shares count as none.
 LEAST_SHARE = 1e-9
 BATCH_BLOCKS = 256
-SUMS = StructType([StructField(c, DoubleType()) for c in ("cells", "sum", "min", "max")])
 
 
 def cut_at_lines(edges: np.ndarray, axis: int, last: int) -> np.ndarray:
@@ -93,57 +90,53 @@ def covered_blocks(parts, transform, width: int, height: int, block: tuple[int,
 
 
 def zone_shares(zones: DataFrame, key: str, transform, width: int, height: int, block: tuple[int, int]) -> DataFrame:
-    """``key``, ``bx``, ``by`` and ``shares`` (row by row; NULL where all are 1) of each block that a zone covers."""
+    """``key``, ``bx`` and ``by`` of each block that a zone covers, its covered cells ``at`` (counted row by row) and their ``shares``.
+
+    Both arrays are NULL where the whole block is covered.
+    """
     def run(frames):
         for frame in frames:
             rows = []
             for zone, shape in zip(frame[key], frame["geometry"], strict=True):
-                for found in covered_blocks(wkb_parts(bytes(shape)), transform, width, height, block):
-                    rows.append((zone, *found))
+                for bx, by, found in covered_blocks(wkb_parts(bytes(shape)), transform, width, height, block):
+                    at = None if found is None else np.flatnonzero(found)
+                    rows.append((zone, bx, by, at, None if at is None else found[at]))
                     if len(rows) == BATCH_BLOCKS:
-                        yield pd.DataFrame(rows, columns=names)
+                        yield pd.DataFrame(rows, columns=schema.names)
                         rows = []
-            yield pd.DataFrame(rows, columns=names)
+            yield pd.DataFrame(rows, columns=schema.names)
 
-    names = [key, "bx", "by", "shares"]
-    schema = zones.select(key, F.lit(0).alias("bx"), F.lit(0).alias("by"), F.array(F.lit(0.0)).alias("shares")).schema
+    schema = StructType([zones.schema[key], StructField("bx", LongType()), StructField("by", LongType()),
+                         StructField("at", ArrayType(IntegerType())), StructField("shares", ArrayType(DoubleType()))])
     return zones.select(key, "geometry").filter(F.col("geometry").isNotNull()).repartition(key).mapInPandas(run, schema)
 
 
-@arrow_udf(SUMS)
-def covered_sums(tile: pa.Array, shares: pa.Array) -> pa.Array:
-    """Shares, values times shares, least and greatest value of a tile's valid cells within a block.
-
-    ``tile`` has x0, y0, width, height and cells, with the tile's place relative to the block, and the block's ``across``.
-    """
-    out = []
-    for t, own in zip(tile, shares, strict=True):
-        x0, y0, width, height, across, along = (t[c].as_py() for c in ("x0", "y0", "width", "height", "across", "along"))
-        values = t["cells"].values.to_numpy(zero_copy_only=False).astype(float).reshape(height, width)
-        left, top = max(0, -x0), max(0, -y0)
-        values = values[top:along - y0, left:across - x0]
-        share = np.ones(values.shape)
-        if own.is_valid:
-            share = own.values.to_numpy().reshape(along, across)[max(0, y0):, max(0, x0):][:values.shape[0], :values.shape[1]]
-        held = (share > 0) & ~np.isnan(values)
-        values, share = values[held], share[held]
-        out.append({"cells": share.sum(), "sum": values @ share, "min": values.min(), "max": values.max()} if held.any() else None)
-    return pa.array(out, pa.struct([(c, pa.float64()) for c in SUMS.names]))
-
-
 def covered_totals(tiles: DataFrame, layer: list[str], shares: DataFrame, key: str, block: tuple[int, int]) -> DataFrame:
-    """Totals of :func:`covered_sums` for every zone and ``layer``, from tiles whose invalid ``cells`` are NULL.
+    """For every zone and ``layer``: ``cells`` (shares added up), ``sum`` (values times shares), ``min`` and ``max``.
 
-    Tiles may have any layout; each meets the blocks that it reaches into.
+    The ``cells`` of ``tiles`` are NULL where they have no value.  Tiles may have any layout; each meets the blocks that it reaches into.
     """
     across, along = block
     reached = lambda start, size, step: F.explode(F.sequence(F.floor(F.col(start) / step), F.floor((F.col(start) + F.col(size) - 1) / step)))
-    placed = tiles.withColumn("bx", reached("x0", "width", across)).withColumn("by", reached("y0", "height", along))
-    tile = F.struct((F.col("x0") - F.col("bx") * across).alias("x0"), (F.col("y0") - F.col("by") * along).alias("y0"), "width", "height",
-                    F.lit(across).alias("across"), F.lit(along).alias("along"), "cells")
-    met = placed.select("bx", "by", *layer, tile.alias("tile")).join(shares, ["bx", "by"])
-    return met.select(key, *layer, covered_sums("tile", "shares").alias("s")).groupBy(key, *layer).agg(
-        F.sum("s.cells").alias("cells"), F.sum("s.sum").alias("sum"), F.min("s.min").alias("min"), F.max("s.max").alias("max"))
+    placed = tiles.withColumn("bx", reached("x0", "width", across)).withColumn("by", reached("y0", "height", along)).select(
+        "bx", "by", *layer, "width", "height", "cells", (F.col("x0") - F.col("bx") * across).cast("int").alias("left"),
+        (F.col("y0") - F.col("by") * along).cast("int").alias("top"))
+
+    def covered(i, k):
+        x, y = i % across - F.col("left"), F.floor(i / across).cast("int") - F.col("top")
+        within = (x >= 0) & (x < F.col("width")) & (y >= 0) & (y < F.col("height"))
+        return F.struct(F.when(within, F.get("cells", y * F.col("width") + x)).alias("v"), F.coalesce(F.get("shares", k), F.lit(1.0)).alias("share"))
+
+    def add(total, c):
+        return F.struct((total["cells"] + c["share"]).alias("cells"), (total["sum"] + c["v"] * c["share"]).alias("sum"),
+                        F.least(total["min"], c["v"]).alias("min"), F.greatest(total["max"], c["v"]).alias("max"))
+
+    places = F.coalesce("at", F.sequence(F.lit(0), F.lit(across * along - 1)))
+    none = F.lit(None).cast("double")
+    start = F.struct(F.lit(0.0).alias("cells"), F.lit(0.0).alias("sum"), none.alias("min"), none.alias("max"))
+    valued = F.filter(F.transform(places, covered), lambda c: c["v"].isNotNull())
+    met = placed.join(shares, ["bx", "by"]).select(key, *layer, F.aggregate(valued, start, add).alias("s"))
+    return met.groupBy(key, *layer).agg(F.sum("s.cells").alias("cells"), F.sum("s.sum").alias("sum"), F.min("s.min").alias("min"), F.max("s.max").alias("max"))
 
 
 def zonal_stats_of_polygons(zones: DataFrame, tiles: DataFrame, bands: DataFrame, key: str, stack: str = EXPOSURE_STACK,
@@ -162,7 +155,7 @@ def zonal_stats_of_polygons(zones: DataFrame, tiles: DataFrame, bands: DataFrame
     layers = _layer_tiles(tiles, bands, [(stack, b, str(b)) for b in stack_bands]).withColumn("band", F.col("layer").cast("int"))
     found = covered_totals(layers, ["band"], shares, key, (across, along))
     every = zones.drop("geometry").withColumn("band", F.explode(F.array(*map(F.lit, stack_bands))))
-    return every.join(found, [key, "band"], "left").select(
+    return every.join(found.filter("cells > 0"), [key, "band"], "left").select(
         *every.columns, F.coalesce("cells", F.lit(0.0)).alias("cells"), "sum", (F.col("sum") / F.col("cells")).alias("mean"), "min", "max")
 
 
