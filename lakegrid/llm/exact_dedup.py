@@ -1,15 +1,12 @@
 """Exact duplicates by sorting the contents.
 
 Texts are compared after every run of ASCII white space has become one space.
-Rows are range-partitioned on their leading characters and digest at sampled
-splitters, sorted inside each partition (Spark's external sort, which spills),
-and neighbours are compared in full, so equal texts form one run of rows.
-
-A text that holds a large share of all rows cannot be divided by any splitter.
-The most frequent digests are therefore counted first, with partial sums
-before the shuffle, and their rows are dealt into slices of about
-``SLICE_ROWS`` rows by identifier; each slice then sorts like a text of its
-own and takes the group's identifier and size from that count.
+Sampled splitters divide all rows into ranges by content and, for equal
+contents, by identifier, so a text that holds a third of all rows spreads over
+a third of the ranges.  Each range is sorted (Spark's external sort, which
+spills) and neighbours are compared in full, so equal texts form one run.  A
+text that no splitter divides is one run; the runs of a divided text, at most
+one a range, are summed up and joined back.
 """
 
 from __future__ import annotations
@@ -17,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 1000
-# Any text outside the most frequent ones has less than a thousandth of all rows.
-FREQUENT_TEXTS = 1000
-# Characters a splitter may hold, so that the sampled splitters stay small.
-SPLITTER_CHARS = 64
+from lakegrid.session import scratch_dir
+
+# Characters of a text that a splitter may hold, so that all splitters stay small.
+SPLITTER_CHARS = 32
+# Ranges for each shuffle partition, so that partitions even out, and their greatest number.
+RANGES_PER_PARTITION = 4
+MOST_RANGES = 1 << 16
+# Rows sampled for each range.
+SAMPLED_PER_RANGE = 16
 
 
 def normalised(text: Column) -> Column:
@@ -29,49 +30,88 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _content_key(content: Column) -> Column:
+    """What orders the contents: their first characters, then their digest."""
+    return F.concat(F.left(content, F.lit(SPLITTER_CHARS)), F.sha2(content, 256))
+
+
+def _row_key(content_key: Column, ident: Column) -> Column:
+    """What orders the rows: the content key, then sixteen digits from the identifier."""
+    return F.concat(content_key, F.lower(F.lpad(F.hex(F.xxhash64(ident)), 16, "0")))
+
+
+def sample_splitters(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
+    """Row keys that divide the rows into ranges of about equal numbers, in order."""
+    ranges = min(MOST_RANGES, RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    share = min(1.0, ranges * SAMPLED_PER_RANGE / max(1, docs.count()))
+    keys = docs.sample(share, seed=0).select(_row_key(_content_key(normalised(F.col(text_col))), F.col(id_col)).alias("key"))
+    ordered = [r.key for r in keys.orderBy("key").collect()]  # about SAMPLED_PER_RANGE a range
+    return sorted({ordered[len(ordered) * k // ranges] for k in range(1, ranges)}) if ordered else []
+
+
+def _range_of(key: Column, splitters: list[str]) -> Column:
+    """How many splitters are at most ``key``, by binary search."""
+    if not splitters:
+        return F.lit(0)
+    listed = F.split(F.lit("\n".join(splitters)), "\n")  # normalised texts have no line breaks
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(splitters).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(key >= F.get(listed, at + step - 1), at + step).otherwise(at))
+
+
+def equal_runs(docs: DataFrame, id_col: str, text_col: str, carried: list[str]) -> DataFrame:
+    """Every row with its run of equal texts inside its range.
+
+    Returns ``row`` (a struct of the carried columns), ``ident``, ``text_sha256``, ``part`` (the range),
+    ``divided`` (whether the text may have runs in other ranges), ``place`` in the run, ``run_first`` and ``run_rows``.
+    """
+    splitters = sample_splitters(docs, id_col, text_col)
+    keyed = docs.select(F.struct(*[docs[c] for c in carried]).alias("row"), docs[id_col].alias("ident"), docs[text_col].alias("text")).select(
+        "*", _content_key(normalised(F.col("text"))).alias("key"))
+    # Sixteen hexadecimal digits follow the content key: they come after nothing and before "g".
+    least, most = _range_of(F.col("key"), splitters), _range_of(F.concat("key", F.lit("g")), splitters)
+    ranged = (keyed.select("row", "ident", "text", F.right("key", F.lit(64)).alias("text_sha256"), (least != most).alias("divided"),
+                           _range_of(_row_key(F.col("key"), F.col("ident")), splitters).alias("part"))
+              .repartition("part").withColumn("content", normalised(F.col("text"))))
+    run = Window.partitionBy("part", "text_sha256", "content").orderBy(F.col("ident").asc_nulls_last())
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ranged.select("row", "ident", "text_sha256", "part", "divided", F.row_number().over(run).alias("place"),
+                         F.first("ident").over(whole).alias("run_first"), F.count("*").over(whole).alias("run_rows"))
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """Store the rows of :func:`equal_runs` and give each its whole group: keep_id, group_size and kept."""
+    folder = scratch_dir(runs.sparkSession, "equal-texts")
+    runs.write.parquet(folder)
+    stored = runs.sparkSession.read.schema(runs.schema).parquet(folder)
+    # One row of each run stands for it; of the runs that have the smallest identifier, the first range's has the row that stays.
+    heads = stored.filter("divided and place = 1").groupBy("text_sha256").agg(
+        F.sum("run_rows").alias("all_rows"), F.min("run_first").alias("all_first"),
+        F.min_by("part", F.struct(F.col("run_first").isNull(), "run_first", "part")).alias("first_part"))
+    # A splitter lies in each divided text, so there are fewer of them than MOST_RANGES.
+    return (stored.join(F.broadcast(heads), "text_sha256", "left")
+            .withColumn("keep_id", F.when(F.col("all_rows").isNull(), F.col("run_first")).otherwise(F.col("all_first")))
+            .withColumn("group_size", F.coalesce("all_rows", "run_rows"))
+            .withColumn("kept", (F.col("place") == 1) & (F.col("part") == F.coalesce("first_part", "part"))))
+
+
+def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: list[str] | None = None) -> DataFrame:
     """Every input row as ``row`` with its group of equal texts.
 
-    Returns ``row`` (a struct of all input columns, so no input name can clash
-    with a result), ``keep_id`` (smallest identifier of the group), ``group_size``,
-    ``kept`` and ``text_sha256`` of the normalised text.
+    Returns ``row`` (a struct of the ``carried`` input columns, by default all,
+    so no input name can clash with a result), ``keep_id`` (smallest identifier
+    of the group), ``group_size``, ``kept`` and ``text_sha256`` of the
+    normalised text.
 
     Exactly one row of each group is kept: one with the smallest identifier;
     which one is arbitrary if that identifier occurs twice.  A NULL identifier
-    counts as larger than any other, NULL texts equal empty ones, and an empty
-    table gives an empty result.
+    counts as larger than any other, NULL texts equal empty ones, repeated rows
+    are copies of each other, and an empty table gives an empty result.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    ident, text = F.col("row")[id_col], F.col("row")[text_col]
-    digested = rows.select("row", normalised(text).alias("content")).select(
-        "row", F.left("content", F.lit(SPLITTER_CHARS)).alias("lead"), F.sha2("content", 256).alias("text_sha256"))
-
-    frequent = (digested.groupBy("text_sha256")
-                .agg(F.count("*").alias("all_rows"), F.min(ident).alias("all_first"))
-                .orderBy(F.desc("all_rows"), "text_sha256").limit(FREQUENT_TEXTS)
-                .filter(F.col("all_rows") > SLICE_ROWS))
-    slices = F.ceil(F.col("all_rows") / SLICE_ROWS)
-    keys = ["lead", "text_sha256", "slice"]
-    ranged = (digested.join(F.broadcast(frequent), "text_sha256", "left")  # at most FREQUENT_TEXTS rows
-              .withColumn("slice", F.coalesce(F.pmod(F.xxhash64(ident), slices), F.lit(0)))
-              .repartitionByRange(*keys)
-              .withColumn("content", normalised(text)))
-
-    run = Window.partitionBy(*keys, "content").orderBy(ident.asc_nulls_last())
-    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = ranged.select(
-        "row", "text_sha256", "all_rows", "all_first",
-        F.row_number().over(run).alias("place"),
-        F.first(ident).over(whole).alias("run_first"),
-        F.count("*").over(whole).alias("run_rows"))
-    keep_id = F.when(F.col("all_rows").isNull(), F.col("run_first")).otherwise(F.col("all_first"))
-    return compared.select(
-        "row", keep_id.alias("keep_id"),
-        F.coalesce("all_rows", "run_rows").alias("group_size"),
-        ((F.col("place") == 1) & ident.eqNullSafe(keep_id)).alias("kept"),
-        "text_sha256")
+    runs = equal_runs(docs, id_col, text_col, docs.columns if carried is None else carried)
+    return _merged(runs).select("row", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the input's columns."""
-    return group_copies(docs, id_col, text_col).filter("kept").select("row.*")
+    runs = equal_runs(docs, id_col, text_col, docs.columns)
+    return _merged(runs.filter("place = 1")).filter("kept").select("row.*")

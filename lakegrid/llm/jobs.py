@@ -84,7 +84,7 @@ def licenses(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document: the document that stays for its text, and how many share it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return exact_dedup.group_copies(docs).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_dedup.group_copies(docs, carried=["doc_id"]).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

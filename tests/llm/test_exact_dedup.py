@@ -6,8 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from lakegrid.llm import exact_dedup
-from lakegrid.llm.exact_dedup import drop_copies, group_copies
+from lakegrid.llm.exact_dedup import drop_copies, equal_runs, group_copies
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -37,10 +36,19 @@ def test_white_space_nulls_and_repeated_rows(spark):
     check(spark, rows)
 
 
-def test_a_text_with_most_rows_is_sliced(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "SLICE_ROWS", 10)
-    rows = [(i, "common  text" if i % 3 else f"text {i % 60}", None) for i in range(600, 0, -1)] + [(None, "common text", None)]
+def test_a_text_with_most_rows_spreads_over_many_ranges(spark):
+    rows = [(i, "common  text" if i % 3 else f"text {i % 60}", None) for i in range(3000, 0, -1)] + [(None, "common text", None)]
     check(spark, rows)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    runs = equal_runs(docs, "doc_id", "text", ["doc_id"]).groupBy("part").count().collect()
+    assert len(runs) > 20 and max(r["count"] for r in runs) < 300
+    assert sorted((r.doc_id or 0, r.text) for r in drop_copies(docs).collect()) == sorted(
+        [(1, "common  text")] + [(i, f"text {i % 60}") for i in range(3, 61, 3)])
+
+
+def test_repeated_rows_of_a_divided_text_leave_one(spark):
+    check(spark, [(i % 5, "same", None) for i in range(500)])
+    check(spark, [(None, "same", None)] * 50)
 
 
 def test_drop_copies_keeps_the_columns(spark):
@@ -51,7 +59,6 @@ def test_drop_copies_keeps_the_columns(spark):
     assert drop_copies(docs.limit(0)).count() == 0
 
 
-def test_no_hash_shuffle_between_sort_and_comparison(spark):
-    plan = group_copies(spark.range(5).selectExpr("id doc_id", "string(id) text"))._jdf.queryExecution().toString()
-    window = plan[plan.index("== Physical Plan =="):].split("Window")[1]
-    assert "rangepartitioning" in window.split("Exchange")[1]
+def test_texts_are_shuffled_once(spark):
+    plan = equal_runs(spark.range(5).selectExpr("id doc_id", "string(id) text"), "doc_id", "text", ["doc_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(part") == plan.count("Exchange") == 1
