@@ -9,7 +9,11 @@ shared checkpoint folder, so a lost executor repeats one stage's tasks at most.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegrid.llm import decontamination, exact_dedup, jobs, language, packing, simhash
 from lakegrid.session import scratch_dir
@@ -50,11 +54,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of a folder."""
+def stage_results(spark: SparkSession, sf_dir: str, stages=None) -> Iterator[tuple[str, DataFrame]]:
+    """The stored result of each stage in turn, by its name; all of ``STAGES`` unless others are given."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES if stages is None else stages:
         folder = scratch_dir(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table of a folder."""
+    *_, (_, packed) = stage_results(spark, sf_dir)
+    return packed
+
+
+def dropped_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each source loses to each cleaning stage: how many documents reach the stage and how many it drops.
+
+    One row per source and stage that any of its documents reach, numbered in the order of the
+    stages.  Documents without a source count together under NULL; an empty table gives no rows.
+    """
+    counted = lambda docs, step, column: docs.groupBy("source").agg(F.count("*").alias(column)).withColumn("step", F.lit(step))
+    docs, counts = read_table(spark, sf_dir, "documents"), []
+    cleaning = STAGES[:-1]
+    for step, (_, kept) in enumerate(stage_results(spark, sf_dir, cleaning), 1):
+        counts += [counted(docs, step, "n_reached"), counted(kept, step, "n_kept")]
+        docs = kept
+    both = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), counts)
+    names = F.array(*[F.lit(name) for name, _ in cleaning])
+    return both.groupBy("source", "step").agg(
+        F.sum("n_reached").alias("n_reached"), F.coalesce(F.sum("n_kept"), F.lit(0)).alias("n_kept")).select(
+        "source", "step", F.element_at(names, F.col("step")).alias("stage"), "n_reached", (F.col("n_reached") - F.col("n_kept")).alias("n_dropped"))
