@@ -7,7 +7,7 @@ The cells of a file tile meet in one row, at most ``TILE`` by ``TILE`` of them.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +50,25 @@ def write_value_rasters(zoned: DataFrame, units: DataFrame, national: DataFrame,
     filled = cells.groupBy("commodity", "k").agg(F.collect_list("cell").alias("cells"))
     blank = spark.range(columns * rows).select(F.col("id").alias("k"), F.explode(F.array(*[F.lit(c) for c, _ in commodities])).alias("commodity"))
 
-    def fill(frames):
-        for frame in frames:
-            for commodity, k, own in zip(frame["commodity"], frame["k"], frame["cells"], strict=True):
+    def fill(batches):
+        for batch in batches:
+            for row, (commodity, k) in enumerate(zip(batch.column("commodity").to_pylist(), batch.column("k").to_pylist(), strict=True)):
                 y0, x0 = (int(v) * TILE for v in divmod(k, columns))
                 width, height = min(TILE, head["width"] - x0), min(TILE, head["height"] - y0)
                 blocks = np.full((len(variables), height, width), NODATA)
+                own = batch.column("cells")[row].values
                 if own is not None and len(own):
-                    values = np.array([[c[f"v{i}"] for i in range(len(variables))] for c in own], float)
-                    blocks[:, [c["y"] for c in own], [c["x"] for c in own]] = np.where(np.isnan(values), NODATA, values).T
-                yield pd.DataFrame({
-                    "file_path": [f"{commodity}_{name}" for name, _, _ in variables], "band": 1, "x0": x0, "y0": y0,
-                    "width": width, "height": height, "cell_values": [b.ravel() for b in blocks]})
+                    x, y, *values = (own.field(i).to_numpy(zero_copy_only=False) for i in range(own.type.num_fields))
+                    for block, value in zip(blocks, values, strict=True):
+                        block[y, x] = np.where(np.isnan(value), NODATA, value)
+                place = {"band": 1, "x0": x0, "y0": y0, "width": width, "height": height}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f"{commodity}_{name}" for name, _, _ in variables]),
+                     *[pa.array([v] * len(variables), pa.int32()) for v in place.values()],
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(variables) + 1, dtype=np.int32) * width * height), pa.array(blocks.ravel()))],
+                    names=["file_path", *place, "cell_values"])
 
-    tiles = blank.join(filled, ["commodity", "k"], "left").mapInPandas(
+    tiles = blank.join(filled, ["commodity", "k"], "left").select("commodity", "k", "cells").mapInArrow(
         fill, "file_path string, band int, x0 int, y0 int, width int, height int, cell_values array<double>")
     names = [f"{c}_{name}" for c, _ in commodities for name, _, _ in variables]
     heads = spark.createDataFrame(
