@@ -15,9 +15,11 @@ vocabularies, and a table of all their counts can be broadcast.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,11 @@ from tokenizers import Tokenizer
 from lakegrid.llm.workers import kept_in_worker
 
 PIECE_ENDS = 1 << 13
-BLOCK_CHARS = 1 << 20
-KEPT_CHARS = 40
-CACHED_WORDS = 400_000
+BLOCK_CHARS = 1 << 18
+# Words that are encoded in one call.
+JOINED_WORDS = 512
+# Rare words are forgotten once all that are kept have more tokens than this.
+KEPT_TOKENS = 1 << 20
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # A text without these can be cut before every space: no token of either vocabulary reaches across.
 UNEVEN_SPACE = re.compile(r"  |[^\S ] \s")
@@ -45,46 +49,100 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class TwoVocabularies(dict):
-    """The token ids of each word, with its leading space, in both vocabularies, as little-endian 32-bit numbers."""
+def split_words(text: str) -> list[str]:
+    """A space and the text in parts that both vocabularies encode apart from each other."""
+    text = " " + text
+    return WORD_START.split(text) if UNEVEN_SPACE.search(text) else [" " + w for w in text[1:].split(" ")]
+
+
+def encode_words(words: list[str], encode, entries: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each has: none if they spell other bytes.
+
+    One call for many words is faster than many calls; words that can't be encoded together are halved until they can.
+    """
+    joined = "".join(words)
+    if len(words) == 1 or not UNEVEN_SPACE.search(joined):
+        ids = encode(joined)
+        if b"".join([entries[i] for i in ids]) == joined.encode():
+            ids, ends = np.array(ids, np.int32), np.cumsum([len(w.encode()) for w in words])
+            return ids, np.diff(np.searchsorted(np.cumsum(lengths[ids]), ends) + 1, prepend=0)
+        if len(words) == 1:
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+    half = len(words) // 2
+    parts = [encode_words(part, encode, entries, lengths) for part in (words[:half], words[half:])]
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+class TwoVocabularies:
+    """Both vocabularies, and the token ids of the words that were met lately.
+
+    A word, with its leading space, has a number.  The ids of word ``i`` in each vocabulary are
+    ``ids[starts[i]:starts[i + 1]]``: arrays for all words, since an object for each would take many times the room.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        super().__init__()
         first = Tokenizer.from_str(byte_level)
         first.encode_special_tokens = True
         second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.encode_a, self.encode_b = first.encode, second.encode
-        self.space = [second.piece_to_id(SPACE)]
+        space = [second.piece_to_id(SPACE)]
         alphabet = byte_level_alphabet()
         entries = {i: t for t, i in first.get_vocab().items()}
         self.bytes_a = [bytes(alphabet[c] for c in entries.get(i, "") if c in alphabet) for i in range(max(entries) + 1)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i in range(second.get_piece_size()) for p in [second.id_to_piece(i)]]
         self.lengths_a, self.lengths_b = (np.array([len(x) for x in v]) for v in (self.bytes_a, self.bytes_b))
-
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        a, b = self.encode_a(word, add_special_tokens=False).ids, self.encode_b(word[1:]) or self.space  # a last space
-        raw = word.encode()
-        if b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b]):
-            found = np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes()
-        else:
-            found = None
-        if len(word) <= KEPT_CHARS:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def of(self, text: str | None) -> tuple[bytes, bytes]:
-        """Both token lists of a space and the text; none if the text is empty or one of them spells other bytes."""
-        if not text:
-            return b"", b""
-        text = " " + text
-        words = WORD_START.split(text) if UNEVEN_SPACE.search(text) else [" " + w for w in text[1:].split(" ")]
-        found = [self[w] for w in words]
-        if None in found:
-            return b"", b""
-        return b"".join([x[0] for x in found]), b"".join([x[1] for x in found])
+        self.vocabularies = [(lambda text: first.encode(text, add_special_tokens=False).ids, self.bytes_a, self.lengths_a),
+                             (lambda text: second.encode(text[1:]) or space, self.bytes_b, self.lengths_b)]  # a last space is a word too
+        self.numbers = defaultdict(itertools.count().__next__)
+        self.ids, self.starts = [np.zeros(0, np.int32)] * 2, [np.zeros(1, np.int64)] * 2
+        self.spelled, self.uses = np.zeros(0, bool), np.zeros(0, np.int64)
+
+    def _ids_of(self, k: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in vocabulary ``k``, in a row, and where each word's begin and the last one's end."""
+        first = self.starts[k][words]
+        size = self.starts[k][words + 1] - first
+        ends = np.append(0, np.cumsum(size))
+        return self.ids[k][np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)], ends
+
+    def _forget(self) -> None:
+        """Keep only the words that occurred more than once since the last time, if they leave half of the room."""
+        kept = np.flatnonzero(self.uses > 1)
+        if np.diff(self.starts[0])[kept].sum() > KEPT_TOKENS // 2:
+            kept = kept[:0]
+        words = list(self.numbers)
+        self.numbers = defaultdict(itertools.count(len(kept)).__next__, {words[i]: n for n, i in enumerate(kept.tolist())})
+        self.ids, self.starts = map(list, zip(*[self._ids_of(k, kept) for k in range(2)], strict=True))
+        self.spelled, self.uses = self.spelled[kept], np.zeros(len(kept), np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode the words whose numbers follow those of all earlier ones."""
+        spelled = np.ones(len(words), bool)
+        for k, vocabulary in enumerate(self.vocabularies):
+            ids, sizes = zip(*[encode_words(words[at:at + JOINED_WORDS], *vocabulary) for at in range(0, len(words), JOINED_WORDS)], strict=True)
+            sizes = np.concatenate(sizes)
+            spelled &= sizes > 0
+            self.ids[k] = np.concatenate((self.ids[k], *ids))
+            self.starts[k] = np.append(self.starts[k], self.starts[k][-1] + np.cumsum(sizes))
+        self.spelled = np.append(self.spelled, spelled)
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vocabulary: the ids of a space and the text, for all texts in a row, and where each text's begin and the last one's end.
+
+        A text has none if it is empty or one of the vocabularies spells other bytes.
+        """
+        if len(self.ids[0]) > KEPT_TOKENS:
+            self._forget()
+        known, words = len(self.spelled), [np.zeros(0, np.int64)]
+        for text in texts:
+            split = split_words(text) if text else []
+            words.append(np.fromiter(map(self.numbers.__getitem__, split), np.int64, len(split)))
+        if len(self.numbers) > known:
+            self._learn(list(itertools.islice(self.numbers, known, None)))
+        sizes, words = np.array([len(x) for x in words]), np.concatenate(words)
+        self.uses = np.bincount(words, minlength=len(self.numbers)) + np.pad(self.uses, (0, len(self.numbers) - known))
+        odd = np.diff(np.append(0, np.cumsum(~self.spelled[words]))[np.cumsum(sizes)], prepend=0) > 0
+        words, cuts = words[np.repeat(~odd, sizes)], np.cumsum(np.where(odd, 0, sizes))
+        return [(ids, ends[cuts]) for ids, ends in (self._ids_of(k, words) for k in range(2))]
 
 
 def path_cuts(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,16 +184,10 @@ def _spell(ids: np.ndarray, digits: np.ndarray, last: np.ndarray, sign: str) ->
     return spelled
 
 
-def _sizes(parts: list[bytes]) -> np.ndarray:
-    return np.cumsum([0] + [len(x) // 4 for x in parts])
-
-
 def align_block(texts: list[str | None], words: TwoVocabularies, digits: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
     """Token counts, groups and links of each text; see :func:`align`."""
-    found_a, found_b = zip(*map(words.of, texts), strict=True)
-    a, b = (np.frombuffer(b"".join(x), "<i4") for x in (found_a, found_b))
+    (a, doc_a), (b, doc_b) = words.encode(texts)
     last_a, last_b = shared_ends(np.cumsum(words.lengths_a[a]), np.cumsum(words.lengths_b[b]))
-    doc_a, doc_b = _sizes(found_a), _sizes(found_b)
 
     group = np.arange(len(last_a))
     group_a, group_b = (np.repeat(group, np.diff(x, prepend=-1)) for x in (last_a, last_b))

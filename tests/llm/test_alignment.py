@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,6 +67,31 @@ def test_random_texts(spark, tmp_path):
     check(spark, [(i, "".join(rnd.choices(signs, k=rnd.randrange(60)))) for i in range(400)], tmp_path)
 
 
+def two_vocabularies():
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        words = alignment.TwoVocabularies(first.read(), second.read())
+    return words, (alignment._digits(len(words.bytes_a)), alignment._digits(len(words.bytes_b)))
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    texts = ["one two", None, "two x\u2581y", "three  one ", "", "two one"]
+    whole = [x.to_pylist() for x in alignment.align_block(texts, *two_vocabularies())]
+    monkeypatch.setattr(alignment, "KEPT_TOKENS", 3)
+    words = two_vocabularies()
+    single = [[x.to_pylist() for x in alignment.align_block([t], *words)] for t in texts]
+    assert [[x for row in single for x in row[k]] for k in range(4)] == whole
+
+
+def test_many_different_words_take_bounded_memory():
+    words = two_vocabularies()
+    tracemalloc.start()
+    for start in range(0, 400_000, 10_000):
+        alignment.align_block([" ".join(f"w{i}" for i in range(start, start + 10_000))], *words)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 64 << 20
+
+
 def test_no_rows(spark, tmp_path):
     check(spark, [], tmp_path)
 
